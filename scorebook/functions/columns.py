@@ -50,7 +50,7 @@ def file_number_from_name(name: ColumnOrName = "member_name") -> Column:
 
 def iso_date(text: ColumnOrName) -> Column:
     """A strict ``YYYY-MM-DD`` date, or NULL (``2019-1-5`` is not one)."""
-    return F.try_to_date(_col(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
 def first_match_date(dates: ColumnOrName = "info.dates") -> Column:
