@@ -55,6 +55,7 @@ class ArchiveLoadError(RuntimeError):
 
 @dataclass
 class LoadReport:
+    warehouse: Warehouse
     run_id: str
     run_dir: str
     statuses: DataFrame          # member_ordinal, member_name, file_number, reason, status
@@ -64,6 +65,12 @@ class LoadReport:
     def member_statuses(self) -> DataFrame:
         return self.statuses.select("member_ordinal", "file_number", "status")
 
+    def appended(self, table: str) -> DataFrame:
+        """Rows this run appended to a table (or helper dataset)."""
+        loads = [c["load_id"] for c in self.warehouse.commits() if c.get("run_id") == self.run_id]
+        return (self.warehouse.read(table, with_load_id=True)
+                .where(F.col("load_id").isin(loads)).drop("load_id"))
+
     def rejected(self) -> DataFrame:
         return (self.statuses.where(F.col("reason").isNotNull())
                 .select("member_ordinal", "member_name", "reason"))
@@ -233,7 +240,7 @@ def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
         if on_commit is not None:
             on_commit(chunk)
 
-    report = LoadReport(run.run_id, run.dir, statuses, sorted(done), load_time)
+    report = LoadReport(warehouse, run.run_id, run.dir, statuses, sorted(done), load_time)
     if on_error == "stop":
         failed = statuses.where(F.col("status") == loading.FAILED).select("member_ordinal").first()
         if failed is not None:

@@ -179,3 +179,46 @@ def roster_registry(folder: str) -> list[tuple]:
             pid, rpos = reg[(o, name)]
             rows.append((o, fn, pid, name, team, genders[o], rpos, tpos, pos))
     return rows
+
+
+def simulate_load(folder: str, stop: bool) -> dict:
+    """Member statuses and appended rows of one load, member by member."""
+    ledger = {r["file_number"] for r in pq.read_table(f"{folder}/file_processed.parquet").to_pylist()}
+    stored_matches = {r["file_number"] for r in pq.read_table(f"{folder}/match_outcome.parquet").to_pylist()}
+    stored_ids = {r["id"] for r in pq.read_table(f"{folder}/players.parquet").to_pylist()
+                  if r["id"] is not None}
+    valid = {m["member_ordinal"] for m, _ in valid_docs(folder)}
+    statuses, seen, stopped = {}, set(ledger), False
+    for m in members(folder):
+        if ".json" not in m["member_name"]:
+            continue
+        o, fn = m["member_ordinal"], file_number(m["member_name"])
+        if stopped:
+            statuses[o] = (fn, "not_reached")
+            continue
+        if o not in valid:
+            status = "invalid"
+        elif fn in seen:
+            status = "duplicate"
+        else:
+            status = "loaded"
+        if o in valid:
+            seen.add(fn)
+        if stop and status != "loaded":
+            status, stopped = "failed", True
+        statuses[o] = (fn, status)
+    loaded = {o for o, (_, s) in statuses.items() if s == "loaded"}
+    deliveries_ = [r[1:] for r in deliveries(folder) if r[0] in loaded]
+    matches_ = [r[1:] for r in match_rows(folder) if r[0] in loaded and r[1] not in stored_matches]
+    players_, taken = [], set(stored_ids)
+    for r in sorted((r for r in roster_registry(folder) if r[0] in loaded),
+                    key=lambda r: (r[0], r[6], r[7], r[8])):
+        o, fn, pid, name, team, gender = r[:6]
+        if pid is None:
+            players_.append((pid, name, gender, team))
+        elif pid not in taken:
+            taken.add(pid)
+            players_.append((pid, name, gender, team))
+    return {"statuses": [(o, fn, s) for o, (fn, s) in statuses.items()],
+            "innings": deliveries_, "match_outcome": matches_, "players": players_,
+            "loaded": loaded}
