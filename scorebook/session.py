@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that need to cut lineage or stage intermediate tables write below it,
     so that every executor can read what another one wrote. It is read from
-    ``spark.checkpoint.dir`` (or the context's checkpoint directory); callers
-    that run without one must set it first.
+    ``spark.checkpoint.dir`` (or the context's checkpoint directory). On a
+    cluster it must be set; a local-mode session without one gets a new
+    folder on the local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor shares this machine's disk.
+        root = tempfile.mkdtemp(prefix="scorebook-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "

@@ -106,3 +106,14 @@ def rejected_members(parsed: DataFrame) -> DataFrame:
 def valid_members(parsed: DataFrame) -> DataFrame:
     """Members whose document passes every check."""
     return parsed.where(F.col("reason").isNull())
+
+
+# Reference SQL (DuckDB) for the member listing, over ``archive_members``.
+LIST_ARCHIVE_MEMBERS_SQL = """
+SELECT member_ordinal, member_name,
+       contains(member_name, '.json') AS is_json,
+       CASE WHEN regexp_matches(split_part(member_name, '.', 1), '^[0-9]+$')
+            THEN TRY_CAST(split_part(member_name, '.', 1) AS BIGINT) END AS file_number,
+       CAST(octet_length(content) AS BIGINT) AS content_bytes
+FROM archive_members
+"""
