@@ -85,18 +85,47 @@ def parse_members(archive: DataFrame) -> DataFrame:
     member_name, file_number, doc (the parsed document) and reason (NULL when
     the document can be loaded).
     """
-    members = (archive
-               .where(is_json_member("member_name"))
-               .select("member_ordinal", "member_name",
+    keys = ["member_ordinal", "member_name", "file_number"]
+    members = (_spread(archive.where(is_json_member("member_name")))
+               .select(*keys[:2],
                        file_number_from_name("member_name").alias("file_number"),
                        F.try_validate_utf8(F.col("content").cast("string")).alias("text")))
-    parsed = members.withColumn("doc", F.from_json("text", DOCUMENT_WITH_CORRUPT, _PARSE_OPTIONS))
-    return parsed.select(
-        "member_ordinal", "member_name", "file_number",
+    parsed = _computed_once(
+        members, [*keys, "text"],
+        F.from_json("text", DOCUMENT_WITH_CORRUPT, _PARSE_OPTIONS).alias("doc"))
+    return _computed_once(
+        parsed, keys,
         F.col("doc").dropFields(CORRUPT_RECORD).alias("doc"),
         rejection_reason().alias("reason"))
 
 
+def _spread(members: DataFrame) -> DataFrame:
+    """Spread members over the cores when they arrive in fewer partitions.
+
+    Parsing is CPU-bound and a Parquet row group of large documents is read
+    by one task; a large archive already arrives in many partitions and is
+    left as it is.
+    """
+    if members.isStreaming:
+        return members
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    if members.rdd.getNumPartitions() < cores:
+        return members.repartition(cores)
+    return members
+
+
+def _computed_once(df: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
+    """Add ``columns`` so that each is evaluated once per row.
+
+    The optimizer would otherwise inline an expression into every later
+    reference (a filter on the rejection reason would parse the document
+    once per field it checks). A one-element ``inline`` is a generator, which
+    projections are not merged into and filters on its output are not pushed
+    below, so later steps read the computed values.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def rejected_members(parsed: DataFrame) -> DataFrame:
     """Members that cannot be loaded on their own merits, with the reason."""
     return (parsed.where(F.col("reason").isNotNull())

@@ -11,15 +11,13 @@ from scorebook.session import new_scratch_dir
 from scorebook.sources.tables import archive, deliveries, matches
 
 
-def test_revisions_replace_ledger_match_and_deliveries(spark, sf01):
-    pending = archive_jobs.pending_revisions(spark, sf01).collect()
-    wh = seeded_warehouse(spark, sf01)
-    before = {t: wh.read(t).count() for t in ("file_processed", "match_outcome", "innings")}
-    commit = revisions.apply_revisions(spark, archive(spark, sf01), wh)
+def test_revisions_replace_ledger_match_and_deliveries(spark, sf1):
+    pending = archive_jobs.pending_revisions(spark, sf1).collect()
     files = {r.file_number for r in pending}
-    if not files:
-        assert commit is None
-        return
+    assert files, "the archive holds newer revisions of stored files"
+    wh = seeded_warehouse(spark, sf1)
+    before = {t: wh.read(t).count() for t in ("file_processed", "match_outcome", "innings")}
+    commit = revisions.apply_revisions(spark, archive(spark, sf1), wh)
     ledger = wh.read("file_processed")
     assert ledger.count() == before["file_processed"]
     stored = {r.file_number: r.revision for r in ledger.where(F.col("file_number").isin(files)).collect()}
@@ -30,11 +28,22 @@ def test_revisions_replace_ledger_match_and_deliveries(spark, sf01):
     m = wh.read("match_outcome")
     assert m.count() == before["match_outcome"]
     assert m.where(F.col("file_number").isin(files)).where(F.col("updt_cnt") >= 1).count() == len(files)
-    # Deliveries of revised files come only from the revision load.
+    # The newest revision wins; equal revisions go to the later member.
+    chosen = {}
+    for r in sorted(pending, key=lambda r: (r.new_revision, r.member_ordinal)):
+        chosen[r.file_number] = r.member_ordinal
+    extracted = archive_jobs.extract_match_outcomes(spark, sf1).where(
+        F.col("member_ordinal").isin(list(chosen.values()))).drop("member_ordinal")
+    stored_rows = m.where(F.col("file_number").isin(files)).select(*extracted.columns)
+    assert sorted(map(tuple, stored_rows.collect())) == sorted(map(tuple, extracted.collect()))
+    # Deliveries of revised files come only from the revision load, all of them.
     revised_rows = wh.read("innings", with_load_id=True).where(F.col("file_number").isin(files))
-    assert revised_rows.select("load_id").distinct().collect()[0][0] == commit["load_id"]
+    assert [r[0] for r in revised_rows.select("load_id").distinct().collect()] == [commit["load_id"]]
+    flat = archive_jobs.flatten_deliveries(spark, sf1).where(
+        F.col("member_ordinal").isin(list(chosen.values())))
+    assert revised_rows.count() == flat.count()
     # Running again changes nothing.
-    assert revisions.apply_revisions(spark, archive(spark, sf01), wh) is None
+    assert revisions.apply_revisions(spark, archive(spark, sf1), wh) is None
 
 
 def test_year_layout_keeps_rows_and_prunes(spark, sf01):
