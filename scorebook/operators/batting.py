@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions import match_year, runs_per_six, strike_rate, year_range
+from scorebook.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
 
 
 def match_attributes(matches: DataFrame) -> DataFrame:
@@ -63,11 +64,28 @@ _BATTER_YEAR_COLUMNS = ["match_year", "batter", "gender", "delivery_cnt",
                         "total_batter_runs", "strike_rate"]
 
 
+def restrict_to_matches(innings: DataFrame, matches: DataFrame,
+                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Deliveries of the given matches only, filtered before any shuffle.
+
+    When the matches' file numbers are estimated small enough to broadcast,
+    a broadcast semi-join drops other deliveries where they are read.
+    Otherwise the deliveries are left whole: the later join filters them
+    after the per-match reduction, which is cheaper than shuffling raw rows.
+    """
+    keys = matches.select("file_number")
+    size = estimated_bytes(keys)
+    if size is not None and size <= max_bytes:
+        return innings.join(F.broadcast(keys), "file_number", "left_semi")
+    return innings
+
+
 def top_strike_rate_batters(matches: DataFrame, innings: DataFrame,
                             year: int = 2019, fraction: float = 0.05) -> DataFrame:
     """The top ``fraction`` of one year's batters by strike rate per gender,
     ties at the cut kept; sorted by gender (NULL first), then percentile."""
-    ranked = strike_rate_percentiles(matches.where(year_range(year)), innings)
+    year_matches = matches.where(year_range(year))
+    ranked = strike_rate_percentiles(year_matches, restrict_to_matches(innings, year_matches))
     return (ranked.where(F.col("strike_rate_pctl") <= fraction)
             .orderBy(F.col("gender").asc_nulls_first(), F.col("strike_rate_pctl").asc())
             .select(*_BATTER_YEAR_COLUMNS))

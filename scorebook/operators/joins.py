@@ -15,7 +15,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of a plan, or None when it cannot tell."""
     try:
         stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
+        return int(str(stats.sizeInBytes()))
     except Exception:
         return None
 
