@@ -31,11 +31,12 @@ def approx_top_strike_rate_batters(matches: DataFrame, innings: DataFrame,
     totals = batter_year_totals(matches, innings)
     rated = totals.where(F.col("strike_rate").isNotNull())
     cuts = (rated.groupBy("match_year", "gender")
-            .agg(F.percentile_approx("strike_rate", 1.0 - fraction, ACCURACY).alias("cut")))
-    cond = (rated.match_year == cuts.match_year) & rated.gender.eqNullSafe(cuts.gender)
+            .agg(F.percentile_approx("strike_rate", 1.0 - fraction, ACCURACY).alias("cut"))
+            .select(F.col("match_year").alias("cut_year"), F.col("gender").alias("cut_gender"), "cut"))
+    cond = (F.col("match_year") == F.col("cut_year")) & F.col("gender").eqNullSafe(F.col("cut_gender"))
     joined = rated.join(broadcast_if_small(cuts), cond)
-    return (joined.where(rated.strike_rate >= cuts.cut)
-            .select(rated.match_year, "batter", rated.gender, "delivery_cnt",
+    return (joined.where(F.col("strike_rate") >= F.col("cut"))
+            .select("match_year", "batter", "gender", "delivery_cnt",
                     "total_batter_runs", "strike_rate"))
 
 

@@ -15,6 +15,7 @@ from scorebook.functions import match_year, year_range
 from scorebook.operators.teams import win_records, with_match_year
 
 REPORT_COLUMNS = ["match_year", "team", "gender", "games_won", "win_pct"]
+REPORT_SCHEMA = "team string, gender string, games_won bigint, win_pct double, match_year bigint"
 
 
 def touched_years(new_matches: DataFrame) -> list[int]:
@@ -43,4 +44,4 @@ def refresh_win_records(stored_report: DataFrame, all_matches: DataFrame,
 def store_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
     """Write a report partitioned by year and read it back."""
     report.write.partitionBy("match_year").parquet(path)
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
