@@ -94,11 +94,12 @@ def test_load(loaded):
 def test_win_records(loaded):
     wh, _ = loaded
     rows = teams.team_win_records(wh.read("match_outcome")).collect()
-    assert sorted(tuple(r) for r in rows) == sorted([
+    expected = [
         (2018, "Bravo", "female", 1, 1.0), (2018, "Alpha", "female", 0, 0.0),
         (2019, "Alpha", "male", 2, 0.6667), (2019, "Bravo", "male", 2, 0.6667),
         (2019, "Alpha", "female", 0, None), (2019, "Bravo", "female", 0, None),
-        (2019, "Charlie", "male", 0, 0.0), (2019, "Delta", "male", 0, None)])
+        (2019, "Charlie", "male", 0, 0.0), (2019, "Delta", "male", 0, None)]
+    assert sorted((tuple(r) for r in rows), key=repr) == sorted(expected, key=repr)
     years_wins = [(r.match_year, r.games_won) for r in rows]
     assert years_wins == sorted(years_wins, key=lambda t: (t[0], -t[1]))
 

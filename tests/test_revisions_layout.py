@@ -35,7 +35,7 @@ def test_revisions_replace_ledger_match_and_deliveries(spark, sf1):
     extracted = archive_jobs.extract_match_outcomes(spark, sf1).where(
         F.col("member_ordinal").isin(list(chosen.values()))).drop("member_ordinal")
     stored_rows = m.where(F.col("file_number").isin(files)).select(*extracted.columns)
-    assert sorted(map(tuple, stored_rows.collect())) == sorted(map(tuple, extracted.collect()))
+    assert sorted(map(tuple, stored_rows.collect()), key=repr) == sorted(map(tuple, extracted.collect()), key=repr)
     # Deliveries of revised files come only from the revision load, all of them.
     revised_rows = wh.read("innings", with_load_id=True).where(F.col("file_number").isin(files))
     assert [r[0] for r in revised_rows.select("load_id").distinct().collect()] == [commit["load_id"]]
@@ -56,6 +56,6 @@ def test_year_layout_keeps_rows_and_prunes(spark, sf01):
     plan = one_year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "match_year" in plan
     by_year = spark.read.parquet(f"{out}/match_outcome").drop("match_year")
-    a = sorted(tuple(r) for r in team_win_records(by_year).collect())
-    b = sorted(tuple(r) for r in team_win_records(matches(spark, sf01)).collect())
+    a = sorted((tuple(r) for r in team_win_records(by_year).collect()), key=repr)
+    b = sorted((tuple(r) for r in team_win_records(matches(spark, sf01)).collect()), key=repr)
     assert a == b
