@@ -1,6 +1,7 @@
-"""Load jobs over a tables folder: the folder's stored tables are copied into
-a fresh warehouse below the session's checkpoint folder, its archive is
-loaded there, and the job returns what the load decided or appended."""
+"""Load jobs over a tables folder: the folder's stored tables are attached
+(not copied) to a fresh warehouse below the session's checkpoint folder, its
+archive is loaded there, and the job returns what the load decided or
+appended."""
 
 from __future__ import annotations
 
@@ -15,9 +16,10 @@ from scorebook.sources.warehouse import Warehouse
 
 
 def seeded_warehouse(spark: SparkSession, tables: str) -> Warehouse:
-    """A new warehouse holding the stored tables of ``tables``."""
+    """A new warehouse holding the stored tables of ``tables``, attached in
+    place (nothing is copied; new loads write to the warehouse only)."""
     wh = Warehouse(spark, new_scratch_dir(spark, "warehouse"))
-    wh.import_tables(tables)
+    wh.attach_tables(tables)
     return wh
 
 

@@ -20,6 +20,9 @@ Layout::
     <root>/_replaced/load_id=<id>/        file numbers a load revised
     <root>/_status/load_id=<id>/          member statuses an archive load decided
     <root>/_commits/<id>.json             commit record, written last
+
+Stored tables elsewhere can be attached in place: the commit record then
+names their Parquet paths instead of partitions, and nothing is copied.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql import types as T
 
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.sources import schemas
-from scorebook.sources.tables import read_table
+from scorebook.sources.tables import read_table, table_path
 
 LOAD_ID = "load_id"
 
@@ -166,8 +169,14 @@ class Warehouse:
         """Committed rows of a table (or helper dataset)."""
         commits = self.commits()
         schema = _HELPERS.get(name) or self.schema(name)
-        loads = [c["load_id"] for c in commits if name in c["tables"]]
+        loads = [c["load_id"] for c in commits if name in c["tables"] and "attached" not in c]
         df = self._read_dataset(name, schema, loads)
+        for c in commits:
+            path = c.get("attached", {}).get(name)
+            if path:
+                attached = (self.spark.read.schema(schema).parquet(path)
+                            .withColumn(LOAD_ID, F.lit(c["load_id"])))
+                df = df.unionByName(attached)
         replacing = [c["load_id"] for c in commits if "_replaced" in c["tables"]]
         if replacing and name in ("file_processed", "match_outcome", "innings"):
             tomb = (self._read_dataset("_replaced", REPLACED, replacing)
@@ -183,3 +192,16 @@ class Warehouse:
         self.create_tables()
         frames = {n: read_table(self.spark, folder, n) for n in (names or list(schemas.TABLES))}
         return self.write_load(frames, kind="import", source=folder)
+
+    def attach_tables(self, folder: str, names: list[str] | None = None) -> dict:
+        """Adopt stored tables where they lie, as one committed load.
+
+        Nothing is copied: the commit record names each table's Parquet path
+        in the tables folder, and readers read it beside the warehouse's own
+        loads. The attached files must not change afterwards; new rows go to
+        the warehouse, never to the attached folder.
+        """
+        self.create_tables()
+        names = names or list(schemas.TABLES)
+        attached = {n: table_path(folder, n) for n in names}
+        return self.commit(new_load_id(), names, kind="attach", attached=attached)
