@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import batting, quality, teams
+from scorebook.operators.streaks import longest_winning_streaks as _streaks
 from scorebook.operators.approximate import (
     approx_distinct_batters_per_year as _approx_distinct,
     approx_strike_rate_quantiles as _approx_quantiles,
@@ -64,6 +65,10 @@ def team_career_win_records(spark: SparkSession, tables: str) -> DataFrame:
     return teams.team_career_win_records(matches(spark, tables))
 
 
+def longest_winning_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    return _streaks(matches(spark, tables))
+
+
 # Batting and bowling ----------------------------------------------------------
 
 def batter_match_totals(spark: SparkSession, tables: str) -> DataFrame:
