@@ -37,7 +37,7 @@ from scorebook.operators import documents as docs
 from scorebook.operators import loading
 from scorebook.sources.documents import parse_members
 from scorebook.sources.schemas import MATCH_DATA_COLUMNS
-from scorebook.sources.warehouse import Warehouse
+from scorebook.sources.warehouse import Warehouse, run_concurrently
 
 # Largest ordinal list that is broadcast to filter members locally; beyond it
 # the filter is a shuffle join.
@@ -138,11 +138,10 @@ def _stage_and_plan(spark: SparkSession, archive: DataFrame, wh: Warehouse, run:
     loaded = _loaded_documents(staged, statuses)
     matches = loading.new_matches(docs.match_rows(loaded), wh.read("match_outcome"))
     matches_path = run.path(f"new-matches-{attempt}")
-    matches.write.parquet(matches_path)
-
     players = loading.new_players_first_wins(docs.roster_registry_players(loaded), wh.read("players"))
     players_path = run.path(f"new-players-{attempt}")
-    players.write.parquet(players_path)
+    run_concurrently([(lambda df, path: df.write.parquet(path), (matches, matches_path)),
+                      (lambda df, path: df.write.parquet(path), (players, players_path))])
 
     info = {"attempt": attempt, "staged": staged_path, "statuses": statuses_path,
             "matches": matches_path, "players": players_path, "on_error": on_error,

@@ -31,6 +31,7 @@ import datetime
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,15 @@ REPLACED = T.StructType([T.StructField("file_number", T.LongType())])
 _HELPERS = {"_status": STATUS, "_replaced": REPLACED}
 
 
+def run_concurrently(calls, max_workers: int = 8) -> list:
+    """Run ``(function, args)`` pairs as concurrent Spark jobs; results in
+    order. The first failure is raised after all calls have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(calls)))) as pool:
+        futures = [pool.submit(fn, *args) for fn, args in calls]
+        wait(futures)
+        return [f.result() for f in futures]
+
+
 def new_load_id() -> str:
     """Load ids sort in the order loads were started."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -146,14 +156,18 @@ class Warehouse:
         then the commit record. Frames may be helper datasets (``_status``,
         ``_replaced``). Empty frames write nothing."""
         load_id = load_id or new_load_id()
-        written = []
-        for name, df in frames.items():
+
+        def write(name: str, df: DataFrame) -> str | None:
             if name in schemas.TABLES:
                 df = df.select(*self.schema(name).fieldNames())
             rel = f"{name}/{LOAD_ID}={load_id}"
             df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")
-            if self._list(rel) and any(n.endswith(".parquet") for n in self._list(rel)):
-                written.append(name)
+            return name if any(n.endswith(".parquet") for n in self._list(rel)) else None
+
+        # Nothing is visible before the commit record, so the tables are
+        # written as concurrent jobs sharing the executors.
+        written = [n for n in run_concurrently([(write, (name, df)) for name, df in frames.items()])
+                   if n is not None]
         return self.commit(load_id, written, **info)
 
     def _read_dataset(self, name: str, schema: T.StructType, loads: list[str]) -> DataFrame:
