@@ -4,6 +4,7 @@
     python -m scorebook import  --warehouse W --tables DIR
     python -m scorebook load    --warehouse W --zip FILE | --tables DIR  [--skip-bad] [--run-id ID]
     python -m scorebook revise  --warehouse W --zip FILE | --tables DIR
+    python -m scorebook compact --warehouse W
     python -m scorebook report  --warehouse W --name team_win_records --out OUT
 
 Run it with ``spark-submit -m``-style launchers or plain ``python`` (local
@@ -43,7 +44,7 @@ def _members(spark, args):
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="scorebook")
-    parser.add_argument("command", choices=["create", "import", "load", "revise", "report"])
+    parser.add_argument("command", choices=["create", "import", "attach", "load", "revise", "compact", "report"])
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--tables", help="folder of stored tables (<name>.parquet)")
     parser.add_argument("--zip", help="ZIP archive of match documents")
@@ -61,6 +62,10 @@ def main(argv=None) -> int:
         print("created:", wh.create_tables())
     elif args.command == "import":
         print(wh.import_tables(args.tables))
+    elif args.command == "attach":
+        print(wh.attach_tables(args.tables))
+    elif args.command == "compact":
+        print(wh.compact())
     elif args.command == "load":
         try:
             report = load_archive(spark, _members(spark, args), wh,

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.joins import broadcast_if_small, estimated_bytes
 from scorebook.sources import schemas
 from scorebook.sources.tables import read_table, table_path
 
@@ -183,7 +183,9 @@ class Warehouse:
         """Committed rows of a table (or helper dataset)."""
         commits = self.commits()
         schema = _HELPERS.get(name) or self.schema(name)
-        loads = [c["load_id"] for c in commits if name in c["tables"] and "attached" not in c]
+        superseded = {lid for c in commits for lid in c.get("supersedes", {}).get(name, [])}
+        loads = [c["load_id"] for c in commits
+                 if name in c["tables"] and "attached" not in c and c["load_id"] not in superseded]
         df = self._read_dataset(name, schema, loads)
         for c in commits:
             path = c.get("attached", {}).get(name)
@@ -201,6 +203,35 @@ class Warehouse:
                   .select(*schema.fieldNames(), LOAD_ID))
         return df if with_load_id else df.drop(LOAD_ID)
 
+    def compact(self, names: list[str] | None = None, target_bytes: int = 256 * 1024 * 1024) -> dict | None:
+        """Rewrite each table's own loads as one load and supersede them.
+
+        Many small loads (commit chunks, stream micro-batches) leave many
+        small files; compaction rewrites the rows that readers currently see
+        in files of about ``target_bytes``, clustered and sorted by file
+        number so that file statistics prune lookups by match. Attached
+        tables are not copied, and rows that a later revision replaced are
+        dropped. Returns the commit record, or None when there is nothing to
+        compact.
+        """
+        commits = self.commits()
+        frames, supersedes = {}, {}
+        for name in names or list(schemas.TABLES):
+            superseded = {lid for c in commits for lid in c.get("supersedes", {}).get(name, [])}
+            own = [c["load_id"] for c in commits
+                   if name in c["tables"] and "attached" not in c and c["load_id"] not in superseded]
+            if len(own) < 2:
+                continue
+            rows = self.read(name, with_load_id=True).where(F.col(LOAD_ID).isin(own)).drop(LOAD_ID)
+            size = estimated_bytes(rows) or target_bytes
+            parts = max(1, -(-size // target_bytes))
+            key = "file_number" if "file_number" in rows.columns else "id"
+            frames[name] = rows.repartition(parts, key).sortWithinPartitions(key)
+            supersedes[name] = own
+        if not frames:
+            return None
+        return self.write_load(frames, kind="compact", supersedes=supersedes)
+
     def import_tables(self, folder: str, names: list[str] | None = None) -> dict:
         """Copy stored tables from a tables folder in as one committed load."""
         self.create_tables()
