@@ -2,6 +2,7 @@
 
     python -m scorebook create  --warehouse W
     python -m scorebook import  --warehouse W --tables DIR
+    python -m scorebook attach  --warehouse W --tables DIR
     python -m scorebook load    --warehouse W --zip FILE | --tables DIR  [--skip-bad] [--run-id ID]
     python -m scorebook revise  --warehouse W --zip FILE | --tables DIR
     python -m scorebook compact --warehouse W

@@ -11,6 +11,7 @@ from scorebook.functions.columns import (
     outcome_margin,
     runs_per_six,
     strike_rate,
+    utc_day,
     win_pct,
     year_range,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "outcome_margin",
     "runs_per_six",
     "strike_rate",
+    "utc_day",
     "win_pct",
     "year_range",
 ]

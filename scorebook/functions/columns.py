@@ -93,3 +93,8 @@ def null_safe_equal(left, right, columns: list[str]) -> Column:
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def utc_day(ts: ColumnOrName) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.functions import is_json_member, match_year, win_pct
+from scorebook.functions import is_json_member, match_year, utc_day, win_pct
 from scorebook.operators.teams import team_sides
 from scorebook.plans.load import load_archive
 from scorebook.sources.documents import parse_members, rejected_members
@@ -116,7 +116,7 @@ def win_records_result(spark: SparkSession, out: str) -> DataFrame:
 def start_arrivals_by_day(members: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Maintain member counts and bytes per UTC day of modification."""
-    counts = (members.groupBy(F.to_date("modified_at").alias("arrival_day"))
+    counts = (members.groupBy(utc_day("modified_at").alias("arrival_day"))
               .agg(F.count(F.lit(1)).alias("members"),
                    F.count(F.when(is_json_member("member_name"), 1)).alias("json_members"),
                    F.sum(F.octet_length("content").cast("bigint")).alias("content_bytes")))
