@@ -1,13 +1,16 @@
 """Jobs over an archive of match documents read from a tables folder
 (``archive_members``), with the stored tables of the same folder where a job
-compares against them. Each returns a DataFrame; none writes."""
+compares against them. Each returns a DataFrame; jobs that would read the
+parsed documents in two branches stage them below the checkpoint folder
+first, so each document is parsed once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import documents as docs
-from scorebook.operators import loading
+from scorebook.operators import loading, toss
+from scorebook.plans.staging import stage
 from scorebook.sources.documents import list_members, parse_members, rejected_members, valid_members
 from scorebook.sources.tables import archive, ledger
 
@@ -24,8 +27,14 @@ def validate_match_documents(spark: SparkSession, tables: str) -> DataFrame:
     return rejected_members(parse_members(archive(spark, tables)))
 
 
+def _member_checks(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys and rejection reasons of the JSON members, parsed once and staged."""
+    parsed = parse_members(archive(spark, tables))
+    return stage(parsed.select("member_ordinal", "member_name", "file_number", "reason"), "member-checks")
+
+
 def detect_duplicate_members(spark: SparkSession, tables: str) -> DataFrame:
-    return loading.duplicate_members(parse_members(archive(spark, tables)))
+    return loading.duplicate_members(_member_checks(spark, tables))
 
 
 def extract_file_metadata(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,15 +66,21 @@ def players_with_several_teams(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def registry_id_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    return docs.registry_id_name_conflicts(docs.registry_rows(_valid(spark, tables)))
+    registry = stage(docs.registry_rows(_valid(spark, tables)), "registry")
+    return docs.registry_id_name_conflicts(registry)
+
+
+def toss_decision_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the toss winner wins, per year, gender and decision, read
+    from the archive's documents."""
+    return toss.toss_decision_outcomes(stage(toss.toss_rows(archive(spark, tables)), "toss"))
 
 
 def pending_revisions(spark: SparkSession, tables: str) -> DataFrame:
     return loading.pending_revisions(docs.file_metadata(_valid(spark, tables)), ledger(spark, tables))
 
 
-def record_processed_files(spark: SparkSession, tables: str) -> DataFrame:
+def processed_file_decisions(spark: SparkSession, tables: str) -> DataFrame:
     """Accept or refuse each valid document's ledger row (decision only; the
     warehouse load appends the accepted rows)."""
-    return loading.processed_file_decisions(parse_members(archive(spark, tables)),
-                                            ledger(spark, tables))
+    return loading.processed_file_decisions(_member_checks(spark, tables), ledger(spark, tables))

@@ -78,23 +78,26 @@ def rejection_reason(doc: Column = None, text: Column = None,
     return reason
 
 
-def parse_members(archive: DataFrame) -> DataFrame:
+def parse_members(archive: DataFrame, extras: dict | None = None) -> DataFrame:
     """Parse the JSON members of an archive.
 
     Returns one row per member whose name contains ``.json``: member_ordinal,
     member_name, file_number, doc (the parsed document) and reason (NULL when
-    the document can be loaded).
+    the document can be loaded). ``extras`` maps column names to read schemas
+    of further document fields, parsed from the same text in the same pass;
+    they play no part in validation.
     """
     keys = ["member_ordinal", "member_name", "file_number"]
     members = (_spread(archive.where(is_json_member("member_name")))
                .select(*keys[:2],
                        file_number_from_name("member_name").alias("file_number"),
                        F.try_validate_utf8(F.col("content").cast("string")).alias("text")))
+    extra_columns = [F.from_json("text", schema).alias(name) for name, schema in (extras or {}).items()]
     parsed = _computed_once(
         members, [*keys, "text"],
-        F.from_json("text", DOCUMENT_WITH_CORRUPT, _PARSE_OPTIONS).alias("doc"))
+        F.from_json("text", DOCUMENT_WITH_CORRUPT, _PARSE_OPTIONS).alias("doc"), *extra_columns)
     return _computed_once(
-        parsed, keys,
+        parsed, [*keys, *(extras or {})],
         F.col("doc").dropFields(CORRUPT_RECORD).alias("doc"),
         rejection_reason().alias("reason"))
 

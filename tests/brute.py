@@ -222,3 +222,28 @@ def simulate_load(folder: str, stop: bool) -> dict:
     return {"statuses": [(o, fn, s) for o, (fn, s) in statuses.items()],
             "innings": deliveries_, "match_outcome": matches_, "players": players_,
             "loaded": loaded}
+
+
+def toss_outcomes(folder: str) -> list[tuple]:
+    """(year, gender, decision) -> matches, decided, toss winner won, share."""
+    seen, groups = set(), {}
+    for m, doc in valid_docs(folder):
+        fn = file_number(m["member_name"])
+        if fn in seen:
+            continue
+        seen.add(fn)
+        info = doc.get("info")
+        toss = info.get("toss")
+        decision = toss.get("decision") if isinstance(toss, _Obj) else None
+        toss_winner = toss.get("winner") if isinstance(toss, _Obj) else None
+        winner = info.get("outcome").get("winner")
+        key = (_date(info.get("dates")[0]).year, info.get("gender"), decision)
+        g = groups.setdefault(key, [0, 0, 0])
+        g[0] += 1
+        g[1] += winner is not None
+        g[2] += winner is not None and winner == toss_winner
+    out = []
+    for (y, gender, decision), (n, d, w) in groups.items():
+        share = None if d == 0 else ((w * 20000 + d) // (2 * d)) / 10000
+        out.append((y, gender, decision, n, d, w, share))
+    return out
