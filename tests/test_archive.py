@@ -7,7 +7,6 @@ import os
 import tempfile
 import zipfile
 
-import pyarrow.parquet as pq
 
 from scorebook.plans.load import load_archive
 from scorebook.sources.archive import read_zip_archive

@@ -9,7 +9,6 @@ import datetime
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from scorebook.operators import batting, teams
 from scorebook.plans.load import ArchiveLoadError, load_archive
