@@ -78,6 +78,7 @@ class Warehouse:
         self._jvm = jvm
         self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(
             spark._jsc.hadoopConfiguration())
+        self._commit_cache: dict[str, dict] = {}
 
     # -- small metadata files -------------------------------------------------
 
@@ -140,9 +141,13 @@ class Warehouse:
     # -- commits --------------------------------------------------------------
 
     def commits(self) -> list[dict]:
-        """Commit records of all finished loads, oldest first."""
+        """Commit records of all finished loads, oldest first. Records never
+        change once published, so only new ones are read."""
         names = sorted(n for n in self._list("_commits") if n.endswith(".json"))
-        return [json.loads(self._read_text(f"_commits/{n}")) for n in names]
+        for n in names:
+            if n not in self._commit_cache:
+                self._commit_cache[n] = json.loads(self._read_text(f"_commits/{n}"))
+        return [self._commit_cache[n] for n in names]
 
     def commit(self, load_id: str, written: list[str], **info) -> dict:
         record = {"load_id": load_id, "tables": written,
