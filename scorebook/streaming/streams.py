@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -33,11 +34,18 @@ from scorebook.sources.warehouse import Warehouse
 
 def start_member_load(members: DataFrame, warehouse: Warehouse, checkpoint: str,
                       name: str = "member-stream", trigger: dict | None = None) -> StreamingQuery:
-    """Load streamed archive members into ``warehouse``, one run per batch."""
+    """Load streamed archive members into ``warehouse``, one run per batch.
+
+    A batch's run id joins ``name``, the checkpoint location and the batch
+    id: a batch replayed from this checkpoint resumes its own run, while a
+    stream started over with a new checkpoint never meets an old run.
+    """
     spark = members.sparkSession
+    stream_key = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_archive(spark, batch, warehouse, on_error="skip", run_id=f"{name}-{batch_id:012d}")
+        load_archive(spark, batch, warehouse, on_error="skip",
+                     run_id=f"{name}-{stream_key}-{batch_id:012d}")
 
     return (members.writeStream.foreachBatch(load_batch)
             .option("checkpointLocation", checkpoint)
