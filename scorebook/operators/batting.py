@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions import match_year, runs_per_six, strike_rate, year_range
 from scorebook.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
+from scorebook.operators.ranking import percent_rank_desc
 
 
 def match_attributes(matches: DataFrame) -> DataFrame:
@@ -47,17 +48,23 @@ def batter_year_totals(matches: DataFrame, innings: DataFrame) -> DataFrame:
             .withColumn("strike_rate", strike_rate("total_batter_runs", "delivery_cnt")))
 
 
-def add_strike_rate_percentile(batter_years: DataFrame) -> DataFrame:
+def add_strike_rate_percentile(batter_years: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add ``strike_rate_pctl`` = (rank - 1) / (n - 1) within (year, gender),
     rank by strike rate descending, ties sharing the lowest rank, NULLs last;
-    0 for a partition of one row."""
-    w = Window.partitionBy("match_year", "gender").orderBy(F.col("strike_rate").desc_nulls_last())
-    return batter_years.withColumn("strike_rate_pctl", F.percent_rank().over(w))
+    0 for a partition of one row.
+
+    A (year, gender) group holds one row per batter name, so by default it
+    is ranked with one window. ``buckets`` splits each group's ranking over
+    that many value ranges instead, for groups too large for one task.
+    """
+    return percent_rank_desc(batter_years, ["match_year", "gender"], "strike_rate",
+                             "strike_rate_pctl", buckets)
 
 
-def strike_rate_percentiles(matches: DataFrame, innings: DataFrame) -> DataFrame:
+def strike_rate_percentiles(matches: DataFrame, innings: DataFrame,
+                            buckets: int | None = None) -> DataFrame:
     """Every batter-year with its relative strike-rate rank."""
-    return add_strike_rate_percentile(batter_year_totals(matches, innings))
+    return add_strike_rate_percentile(batter_year_totals(matches, innings), buckets)
 
 
 _BATTER_YEAR_COLUMNS = ["match_year", "batter", "gender", "delivery_cnt",
@@ -81,20 +88,22 @@ def restrict_to_matches(innings: DataFrame, matches: DataFrame,
 
 
 def top_strike_rate_batters(matches: DataFrame, innings: DataFrame,
-                            year: int = 2019, fraction: float = 0.05) -> DataFrame:
+                            year: int = 2019, fraction: float = 0.05,
+                            buckets: int | None = None) -> DataFrame:
     """The top ``fraction`` of one year's batters by strike rate per gender,
     ties at the cut kept; sorted by gender (NULL first), then percentile."""
     year_matches = matches.where(year_range(year))
-    ranked = strike_rate_percentiles(year_matches, restrict_to_matches(innings, year_matches))
+    ranked = strike_rate_percentiles(year_matches, restrict_to_matches(innings, year_matches), buckets)
     return (ranked.where(F.col("strike_rate_pctl") <= fraction)
             .orderBy(F.col("gender").asc_nulls_first(), F.col("strike_rate_pctl").asc())
             .select(*_BATTER_YEAR_COLUMNS))
 
 
 def top_strike_rate_batters_all_years(matches: DataFrame, innings: DataFrame,
-                                      fraction: float = 0.05) -> DataFrame:
+                                      fraction: float = 0.05,
+                                      buckets: int | None = None) -> DataFrame:
     """The top ``fraction`` of batters by strike rate of every year and gender."""
-    ranked = strike_rate_percentiles(matches, innings)
+    ranked = strike_rate_percentiles(matches, innings, buckets)
     return (ranked.where(F.col("strike_rate_pctl") <= fraction)
             .orderBy(F.col("match_year").asc(), F.col("gender").asc_nulls_first(),
                      F.col("strike_rate_pctl").asc())
