@@ -84,6 +84,8 @@ def main(argv=None) -> int:
         params = list(inspect.signature(fn).parameters)
         inputs = {"matches": wh.read("match_outcome"), "innings": wh.read("innings"),
                   "players": wh.read("players"), "ledger": wh.read("file_processed")}
+        inputs["tables"] = {"file_processed": inputs["ledger"], "match_outcome": inputs["matches"],
+                            "players": inputs["players"]}
         result = fn(*[inputs[p] for p in params if p in inputs])
         if args.out:
             result.write.parquet(args.out)
