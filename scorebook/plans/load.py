@@ -245,3 +245,15 @@ def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
         if failed is not None:
             raise ArchiveLoadError(report, failed[0])
     return report
+
+
+def run_statuses(spark: SparkSession, warehouse: Warehouse, prefix: str) -> DataFrame:
+    """Member statuses planned by every run whose id starts with ``prefix``."""
+    paths = []
+    for run_id in warehouse._list("_runs"):
+        run = _Run(warehouse, run_id)
+        if run_id.startswith(prefix) and run.plan_ready():
+            paths.append(run.plan_info()["statuses"])
+    if not paths:
+        return spark.createDataFrame([], "member_ordinal bigint, file_number bigint, status string")
+    return spark.read.parquet(*paths).select("member_ordinal", "file_number", "status")

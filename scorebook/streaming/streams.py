@@ -18,7 +18,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.functions import is_json_member, match_year, utc_day, win_pct
 from scorebook.operators.teams import team_sides
-from scorebook.plans.load import load_archive
+from scorebook.plans.load import load_archive, run_statuses
 from scorebook.sources.documents import parse_members, rejected_members
 from scorebook.sources.warehouse import Warehouse
 
@@ -56,14 +55,7 @@ def start_member_load(members: DataFrame, warehouse: Warehouse, checkpoint: str,
 def member_load_statuses(spark: SparkSession, warehouse: Warehouse,
                          name: str = "member-stream") -> DataFrame:
     """Statuses decided by every batch run of a member stream so far."""
-    paths = []
-    for run in warehouse._list("_runs"):
-        if run.startswith(f"{name}-") and warehouse._exists(f"_runs/{run}/plan.json"):
-            info = warehouse._read_text(f"_runs/{run}/plan.json")
-            paths.append(json.loads(info)["statuses"])
-    if not paths:
-        return spark.createDataFrame([], "member_ordinal bigint, file_number bigint, status string")
-    return spark.read.parquet(*paths).select("member_ordinal", "file_number", "status")
+    return run_statuses(spark, warehouse, f"{name}-")
 
 
 def start_quarantine(members: DataFrame, out: str, checkpoint: str,
