@@ -73,7 +73,12 @@ def registry_id_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 def toss_decision_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """How often the toss winner wins, per year, gender and decision, read
     from the archive's documents."""
-    return toss.toss_decision_outcomes(stage(toss.toss_rows(archive(spark, tables)), "toss"))
+    return toss.toss_decision_outcomes(stage(toss.match_fact_rows(archive(spark, tables)), "match-facts"))
+
+
+def venue_win_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Win records per venue, team and gender, read from the archive's documents."""
+    return toss.venue_win_records(stage(toss.match_fact_rows(archive(spark, tables)), "match-facts"))
 
 
 def pending_revisions(spark: SparkSession, tables: str) -> DataFrame:

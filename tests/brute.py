@@ -247,3 +247,28 @@ def toss_outcomes(folder: str) -> list[tuple]:
         share = None if d == 0 else ((w * 20000 + d) // (2 * d)) / 10000
         out.append((y, gender, decision, n, d, w, share))
     return out
+
+
+def venue_records(folder: str) -> list[tuple]:
+    """(venue, team, gender) -> games won and win share, read directly."""
+    seen, rows = set(), []
+    for m, doc in valid_docs(folder):
+        fn = file_number(m["member_name"])
+        if fn in seen:
+            continue
+        seen.add(fn)
+        info = doc.get("info")
+        teams = info.get("teams")
+        rows.append((info.get("venue"), info.get("gender"), teams[0], teams[1],
+                     info.get("outcome").get("winner")))
+    keys = {(v, t, g) for v, g, t1, t2, _ in rows for t in (t1, t2)}
+    out = []
+    for v, t, g in keys:
+        played = sum(1 for vv, gg, t1, t2, w in rows
+                     if w is not None and v is not None and vv == v and g is not None and gg == g
+                     and t is not None and (t == t1 or t == t2))
+        won = sum(1 for vv, gg, _, _, w in rows
+                  if w is not None and v is not None and vv == v and g is not None and gg == g and w == t)
+        pct = None if played == 0 else ((won * 20000 + played) // (2 * played)) / 10000
+        out.append((v, t, g, won, pct))
+    return out
