@@ -6,6 +6,7 @@
     python -m scorebook load    --warehouse W --zip FILE | --tables DIR  [--skip-bad] [--run-id ID]
     python -m scorebook revise  --warehouse W --zip FILE | --tables DIR
     python -m scorebook compact --warehouse W
+    python -m scorebook stream  --warehouse W --landing DIR --checkpoint DIR [--once]
     python -m scorebook report  --warehouse W --name team_win_records --out OUT
 
 Run it with ``spark-submit -m``-style launchers or plain ``python`` (local
@@ -23,6 +24,8 @@ from scorebook.plans.load import ArchiveLoadError, load_archive
 from scorebook.plans.revisions import apply_revisions
 from scorebook.session import build_session
 from scorebook.sources.archive import read_zip_archive
+from scorebook.sources.schemas import ARCHIVE_MEMBERS
+from scorebook.streaming.streams import start_member_load
 from scorebook.sources.tables import archive
 from scorebook.sources.warehouse import Warehouse
 
@@ -45,7 +48,7 @@ def _members(spark, args):
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="scorebook")
-    parser.add_argument("command", choices=["create", "import", "attach", "load", "revise", "compact", "report"])
+    parser.add_argument("command", choices=["create", "import", "attach", "load", "revise", "compact", "stream", "report"])
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--tables", help="folder of stored tables (<name>.parquet)")
     parser.add_argument("--zip", help="ZIP archive of match documents")
@@ -55,6 +58,10 @@ def main(argv=None) -> int:
     parser.add_argument("--name", help="report name, such as team_win_records")
     parser.add_argument("--out", help="output folder for a report")
     parser.add_argument("--master", help="Spark master, such as local[8]")
+    parser.add_argument("--landing", help="folder where archive member files (Parquet) land")
+    parser.add_argument("--checkpoint", help="stream checkpoint folder")
+    parser.add_argument("--once", action="store_true", help="stop once landed files are loaded")
+    parser.add_argument("--every", default="1 minute", help="stream trigger interval")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -67,6 +74,11 @@ def main(argv=None) -> int:
         print(wh.attach_tables(args.tables))
     elif args.command == "compact":
         print(wh.compact())
+    elif args.command == "stream":
+        members = (spark.readStream.schema(ARCHIVE_MEMBERS)
+                   .option("maxFilesPerTrigger", 64).parquet(args.landing))
+        trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+        start_member_load(members, wh, args.checkpoint, trigger=trigger).awaitTermination()
     elif args.command == "load":
         try:
             report = load_archive(spark, _members(spark, args), wh,

@@ -22,3 +22,17 @@ def test_attach_load_compact_report(spark, sf001):
         wh.read("match_outcome").count()
     # A stopping load of the same archive meets a member it cannot take.
     assert main(["load", "--warehouse", wh_dir, "--tables", sf001]) == 1
+
+
+def test_stream_command_loads_landed_members(spark, sf001):
+    wh_dir = new_scratch_dir(spark, "cli-stream")
+    landing = new_scratch_dir(spark, "cli-landing")
+    spark.read.parquet(f"{sf001}/archive_members.parquet").write.parquet(landing)
+    assert main(["attach", "--warehouse", wh_dir, "--tables", sf001]) == 0
+    args = ["stream", "--warehouse", wh_dir, "--landing", landing,
+            "--checkpoint", new_scratch_dir(spark, "cli-ckpt"), "--once"]
+    assert main(args) == 0
+    wh = Warehouse(spark, wh_dir)
+    loaded = [c for c in wh.commits() if c.get("kind") == "archive"]
+    assert loaded and wh.read("file_processed").count() > spark.read.parquet(
+        f"{sf001}/file_processed.parquet").count()
