@@ -50,6 +50,15 @@ def read_year(spark: SparkSession, out_root: str, table: str, year: int) -> Data
     return spark.read.parquet(f"{out_root}/{table}").where(F.col("match_year") == year)
 
 
+def year_tables(spark: SparkSession, out_root: str, year: int) -> tuple[DataFrame, DataFrame]:
+    """Matches and deliveries of one year from the year-partitioned layout,
+    in their stored columns. Single-year reports run on these read only that
+    year's files of both tables."""
+    m = read_year(spark, out_root, "match_outcome", year).drop("match_year")
+    d = read_year(spark, out_root, "innings", year).drop("match_year")
+    return m, d
+
+
 def partition_tables_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite a tables folder's match and delivery tables by year into a new
     folder below the checkpoint root; returns the rows written per year."""

@@ -59,3 +59,17 @@ def test_year_layout_keeps_rows_and_prunes(spark, sf01):
     a = sorted((tuple(r) for r in team_win_records(by_year).collect()), key=repr)
     b = sorted((tuple(r) for r in team_win_records(matches(spark, sf01)).collect()), key=repr)
     assert a == b
+
+
+def test_single_year_report_on_year_layout(spark, sf01):
+    from scorebook.operators import batting
+    out = new_scratch_dir(spark, "by-year-report")
+    layout.partition_by_year(spark, matches(spark, sf01), deliveries(spark, sf01), out)
+    m, d = layout.year_tables(spark, out, 2019)
+    on_layout = batting.top_strike_rate_batters(m, d, 2019)
+    flat = batting.top_strike_rate_batters(matches(spark, sf01), deliveries(spark, sf01), 2019)
+    # Rows tied on gender and percentile may come in either order.
+    assert sorted(map(tuple, on_layout.collect()), key=repr) == sorted(map(tuple, flat.collect()), key=repr)
+    plan = on_layout._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.split("\n") if "innings" in line and "FileScan" in line)
+    assert "PartitionFilters: [isnotnull(match_year" in scan and "= 2019" in scan
