@@ -71,5 +71,5 @@ def test_single_year_report_on_year_layout(spark, sf01):
     # Rows tied on gender and percentile may come in either order.
     assert sorted(map(tuple, on_layout.collect()), key=repr) == sorted(map(tuple, flat.collect()), key=repr)
     plan = on_layout._jdf.queryExecution().executedPlan().toString()
-    scan = next(line for line in plan.split("\n") if "innings" in line and "FileScan" in line)
+    scan = next(line for line in plan.split("\n") if "FileScan" in line and "batter_runs" in line)
     assert "PartitionFilters: [isnotnull(match_year" in scan and "= 2019" in scan
