@@ -33,12 +33,12 @@ def test_document_jobs_have_no_pair_joins_or_python(spark, sf01, name):
 
 def test_delivery_scan_reads_only_needed_columns(spark, sf01):
     plan = _plan(reports.batter_year_totals(spark, sf01))
-    scan = next(line for line in plan.split("\n") if "innings.parquet" in line)
+    scan = next(line for line in plan.split("\n") if "FileScan" in line and "batter_runs" in line)
     read_schema = scan[scan.index("ReadSchema"):]
     assert "batter_runs" in read_schema and "bowler" not in read_schema and "create_dt_tm" not in read_schema
 
 
 def test_single_year_filter_reaches_the_scan(spark, sf01):
     plan = _plan(reports.top_win_pct_teams(spark, sf01))
-    scan = next(line for line in plan.split("\n") if "match_outcome.parquet" in line)
+    scan = next(line for line in plan.split("\n") if "FileScan" in line and "match_date" in line)
     assert "PushedFilters" in scan and "match_date" in scan[scan.index("PushedFilters"):]
