@@ -20,7 +20,6 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="scorebook-tests-")
     session = build_session("local[*]", "scorebook-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/spark-warehouse",
         "spark.driver.memory": "8g",
     })
