@@ -53,6 +53,9 @@ STATUS = T.StructType([
 REPLACED = T.StructType([T.StructField("file_number", T.LongType())])
 _HELPERS = {"_status": STATUS, "_replaced": REPLACED}
 
+# Filesystems where a rename is a copy, and a single object write is atomic.
+_OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "abfs", "abfss", "wasb", "wasbs", "oss", "cos"}
+
 
 def run_concurrently(calls, max_workers: int = 8) -> list:
     """Run ``(function, args)`` pairs as concurrent Spark jobs; results in
@@ -89,9 +92,18 @@ class Warehouse:
         return self._fs.exists(self._path(rel))
 
     def _write_atomic(self, rel: str, text: str) -> None:
+        """Publish a small file all at once: on object stores one object
+        write (visible only when complete), elsewhere a temporary file
+        renamed into place. An existing file is never replaced."""
+        data = bytearray(text.encode("utf-8"))
+        if self._fs.getScheme() in _OBJECT_STORES:
+            out = self._fs.create(self._path(rel), False)
+            out.write(data)
+            out.close()
+            return
         tmp = self._path(f"{rel}.{uuid.uuid4().hex}.tmp")
         out = self._fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(data)
         out.close()
         if not self._fs.rename(tmp, self._path(rel)):
             raise RuntimeError(f"could not publish {rel}")
