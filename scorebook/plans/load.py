@@ -135,7 +135,7 @@ def _stage_and_plan(spark: SparkSession, archive: DataFrame, wh: Warehouse, run:
     statuses.withColumn("chunk", chunk.cast("bigint")).write.parquet(statuses_path)
     statuses = spark.read.parquet(statuses_path)
 
-    loaded = _loaded_documents(staged, statuses)
+    loaded = _loaded_documents(staged, statuses, _chunk_stats(statuses))
     matches = loading.new_matches(docs.match_rows(loaded), wh.read("match_outcome"))
     matches_path = run.path(f"new-matches-{attempt}")
     players = loading.new_players_first_wins(docs.roster_registry_players(loaded), wh.read("players"))
@@ -149,7 +149,28 @@ def _stage_and_plan(spark: SparkSession, archive: DataFrame, wh: Warehouse, run:
     wh._write_atomic(f"{run.rel}/plan.json", json.dumps(info))
 
 
-def _loaded_documents(staged: DataFrame, statuses: DataFrame, chunk: int | None = None) -> DataFrame:
+@dataclass
+class _ChunkStats:
+    lo: int                 # smallest ordinal of the chunk (any status)
+    hi: int                 # largest ordinal of the chunk (any status)
+    loaded: int             # valid members that load
+    other: int              # valid members that do not load
+
+
+def _chunk_stats(statuses: DataFrame) -> dict[int, _ChunkStats]:
+    """Per chunk, its ordinal range and counts, in one small grouped query
+    (one row per chunk)."""
+    valid = F.col("reason").isNull()
+    is_loaded = F.col("status") == loading.LOADED
+    rows = statuses.groupBy("chunk").agg(
+        F.min("member_ordinal").alias("lo"), F.max("member_ordinal").alias("hi"),
+        F.count(F.when(valid & is_loaded, 1)).alias("loaded"),
+        F.count(F.when(valid & ~is_loaded, 1)).alias("other")).collect()
+    return {r["chunk"]: _ChunkStats(r["lo"], r["hi"], r["loaded"], r["other"]) for r in rows}
+
+
+def _loaded_documents(staged: DataFrame, statuses: DataFrame, stats: dict[int, _ChunkStats],
+                      chunk: int | None = None) -> DataFrame:
     """Staged documents of loaded members (of one chunk, if given).
 
     Whichever ordinal list is smaller - loaded members, or valid members that
@@ -157,20 +178,16 @@ def _loaded_documents(staged: DataFrame, statuses: DataFrame, chunk: int | None
     the documents are filtered where they are; otherwise a shuffle join
     filters them.
     """
+    valid = staged.where(F.col("reason").isNull())
     if chunk is not None:
         statuses = statuses.where(F.col("chunk") == chunk)
-    valid = staged.where(F.col("reason").isNull())
-    counts = {r["status"]: r["n"] for r in
-              statuses.where(F.col("reason").isNull())
-              .groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_loaded = counts.get(loading.LOADED, 0)
-    n_other = sum(v for k, v in counts.items() if k != loading.LOADED)
+        part = stats[chunk]
+        valid = valid.where(F.col("member_ordinal").between(part.lo, part.hi))
+        n_loaded, n_other = part.loaded, part.other
+    else:
+        n_loaded = sum(p.loaded for p in stats.values())
+        n_other = sum(p.other for p in stats.values())
     is_loaded = F.col("status") == loading.LOADED
-    if chunk is not None:
-        lo, hi = statuses.agg(F.min("member_ordinal"), F.max("member_ordinal")).first()
-        if lo is None:
-            return valid.where(F.lit(False))
-        valid = valid.where(F.col("member_ordinal").between(lo, hi))
     if n_loaded <= MAX_BROADCAST_ORDINALS:
         keep = statuses.where(is_loaded).select("member_ordinal")
         return valid.join(F.broadcast(keep), "member_ordinal", "left_semi")
@@ -208,16 +225,14 @@ def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
     new_players = run.read(plan["players"].rsplit("/", 1)[1])
 
     done = {c["chunk"] for c in warehouse.commits() if c.get("run_id") == run.run_id}
-    chunks = sorted(r[0] for r in statuses.where(F.col("status") == loading.LOADED)
-                    .select("chunk").distinct().collect())
-    for chunk in chunks:
+    stats = _chunk_stats(statuses)
+    for chunk in sorted(c for c, part in stats.items() if part.loaded):
         if chunk in done:
             continue
         in_chunk = statuses.where(F.col("chunk") == chunk)
-        loaded = _loaded_documents(staged, statuses, chunk)
+        loaded = _loaded_documents(staged, statuses, stats, chunk)
         # Chunks are contiguous ordinal ranges, so a range selects a chunk's rows.
-        lo, hi = (in_chunk.where(F.col("status") == loading.LOADED)
-                  .agg(F.min("member_ordinal"), F.max("member_ordinal")).first())
+        lo, hi = stats[chunk].lo, stats[chunk].hi
         schema = warehouse.schema
         frames = {
             "innings": complete_rows(docs.delivery_rows(loaded), schema("innings"), load_time),
