@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import documents as docs
-from scorebook.operators import loading, toss
+from scorebook.operators import loading, toss, wickets
 from scorebook.plans.staging import stage
 from scorebook.sources.documents import list_members, parse_members, rejected_members, valid_members
 from scorebook.sources.tables import archive, ledger
@@ -76,6 +76,13 @@ def toss_decision_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return toss.toss_decision_outcomes(stage(toss.match_fact_rows(archive(spark, tables)), "match-facts"))
 
 
+def bowler_wicket_figures(spark: SparkSession, tables: str) -> DataFrame:
+    """Legal balls and wickets per year, bowler and gender, read from the
+    archive's documents."""
+    rows = stage(wickets.delivery_detail_rows(archive(spark, tables)), "delivery-details")
+    return wickets.bowler_wicket_figures(rows)
+
+
 def venue_win_records(spark: SparkSession, tables: str) -> DataFrame:
     """Win records per venue, team and gender, read from the archive's documents."""
     return toss.venue_win_records(stage(toss.match_fact_rows(archive(spark, tables)), "match-facts"))

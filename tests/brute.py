@@ -272,3 +272,32 @@ def venue_records(folder: str) -> list[tuple]:
         pct = None if played == 0 else ((won * 20000 + played) // (2 * played)) / 10000
         out.append((v, t, g, won, pct))
     return out
+
+
+BOWLER_KINDS = {"bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket"}
+
+
+def wicket_figures(folder: str) -> list[tuple]:
+    """(year, bowler, gender) -> deliveries, legal balls, wickets, dismissals."""
+    seen, acc = set(), {}
+    for m, doc in valid_docs(folder):
+        fn = file_number(m["member_name"])
+        if fn in seen:
+            continue
+        seen.add(fn)
+        info = doc.get("info")
+        year = _date(info.get("dates")[0]).year
+        for inn in doc.get("innings"):
+            for ov in inn.get("overs"):
+                for d in ov.get("deliveries"):
+                    extras = d.get("extras")
+                    keys = [k for k, _ in extras] if isinstance(extras, _Obj) else []
+                    wk = d.get("wickets")
+                    wk = wk if isinstance(wk, list) else []
+                    a = acc.setdefault((year, d.get("bowler"), info.get("gender")), [0, 0, 0, 0])
+                    a[0] += 1
+                    a[1] += not any(k in ("wides", "noballs") for k in keys)
+                    a[2] += sum(1 for w in wk if isinstance(w, _Obj) and w.get("kind") in BOWLER_KINDS)
+                    a[3] += len(wk)
+    return [(y, b, g, n, legal, w, dis, (legal / w) if w else None)
+            for (y, b, g), (n, legal, w, dis) in acc.items()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from scorebook.plans.archive_jobs import toss_decision_outcomes, venue_win_records
+from scorebook.plans.archive_jobs import bowler_wicket_figures, toss_decision_outcomes, venue_win_records
 from tests import brute
 from tests.compare import normalise
 
@@ -22,3 +22,10 @@ def test_venue_records(spark, request, folder):
     tables = request.getfixturevalue(folder)
     rows = venue_win_records(spark, tables).collect()
     assert normalise(rows) == normalise(brute.venue_records(tables))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_bowler_wicket_figures(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    rows = bowler_wicket_figures(spark, tables).collect()
+    assert normalise(rows) == normalise(brute.wicket_figures(tables))
