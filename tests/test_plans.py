@@ -10,7 +10,8 @@ REPORTS = [n for n in dir(reports) if not n.startswith("_") and callable(getattr
            and n not in ("deliveries", "ledger", "matches", "players", "DataFrame", "SparkSession")]
 DOCUMENT_JOBS = ["validate_match_documents", "extract_file_metadata", "extract_match_outcomes",
                  "flatten_deliveries", "unnest_registry", "unnest_rosters", "roster_registry_players",
-                 "players_with_several_teams", "pending_revisions", "list_archive_members"]
+                 "players_with_several_teams", "pending_revisions", "list_archive_members",
+                 "toss_decision_outcomes", "venue_win_records", "bowler_wicket_figures"]
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas"]
 
