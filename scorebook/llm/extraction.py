@@ -117,7 +117,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     the same text. An empty table gives an empty result.
     """
     named = carried(pages, F.xxhash64("url", "html").alias("row"), host_of(F.col("url")).alias("host"),
-                    path_of(F.col("url")).alias("path"), "html")
-    lines = named.where("host <> ''").select("row", "host", "path", _line_hashes("html").alias("lines"))
+                    path_of(F.col("url")).alias("path"))
+    lines = named.where("host <> ''").select("row", "host", "path", _line_hashes("carried.html").alias("lines"))
     shared = shared_lines(lines)
-    return with_carried(named.join(shared, "row", "left"), _main_text("html", "shared").alias("text"))
+    return with_carried(named.join(shared, "row", "left"), _main_text("carried.html", "shared").alias("text"))

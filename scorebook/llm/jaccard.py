@@ -167,14 +167,14 @@ def join_similar_documents(documents: DataFrame, threshold: float = 0.8, length:
     groups = stage(connected_components(
         banded.join(hubs, "band").select(F.col("content").alias("left"), F.col("hub").alias("right"))), "groups")
 
-    members = groups.withColumnRenamed("node", "content").join(texts.drop("bands"), "content")
-    members = members.join(own.withColumnRenamed("content", "same"),
-                           (F.col("same") == F.col("content")) & own["doc_id"].eqNullSafe(F.col("first_id")))
-    members = members.select("component", "content", "copies", "text")
     sizes = own.select("content", F.octet_length("text").alias("bytes")).distinct()
-    sizes = groups.join(sizes, groups["node"] == sizes["content"]).groupBy("component").agg(
+    members = groups.withColumnRenamed("node", "content").join(texts.drop("bands"), "content").join(sizes, "content")
+    blocks = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"))
-    blocked = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("content"), "blocks"))
+    # Texts join last, by id and content, so a large component spreads out.
+    members = members.join(blocks, "component").withColumnRenamed("content", "same").join(
+        own, (F.col("same") == F.col("content")) & own["doc_id"].eqNullSafe(F.col("first_id")))
+    blocked = members.withColumn("block", F.pmod(F.xxhash64("content"), "blocks"))
     blocked = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", "content", "copies", "text", F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"), (F.col("block") > F.col("other")).cast("int").alias("side"))

@@ -156,17 +156,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel, declared: str
         F.array_repeat(F.lit(0.0), len(languages)))
     plus = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
 
-    def judged(table: DataFrame) -> DataFrame:
-        return (table.withColumn("likelihoods", text_likelihoods(documents, "text", model))
+    def judged(table: DataFrame, text: str) -> DataFrame:
+        return (table.withColumn("likelihoods", text_likelihoods(documents, text, model))
                 .withColumn("evidence", plus("likelihoods", "declared")))
 
     hosts = F.coalesce(F.lower(host), F.lit("")).alias("host")
     best = F.array_position("evidence", F.array_max("evidence")) - 1
-    counts = (judged(documents.select("text", hosts, evidence.alias("declared"))).where("evidence is not null")
+    counts = (judged(documents.select("text", hosts, evidence.alias("declared")), "text").where("evidence is not null")
               .groupBy("host").agg(F.array(*(F.sum((best == i).cast("double")) for i in range(len(languages)))).alias("counts")))
     priors = host_priors(counts, len(languages))
 
-    fused = (judged(carried(documents, "text", hosts, evidence.alias("declared"))).join(priors, "host", "left")
+    fused = (judged(carried(documents, hosts, evidence.alias("declared")), "carried.text").join(priors, "host", "left")
              .withColumn("evidence", plus("evidence", "prior")).withColumn("top", F.array_max("evidence")))
     chance = 1 / F.aggregate("evidence", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))
     fused = fused.withColumn("confidence", F.coalesce(chance, F.lit(0.0)))
