@@ -29,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,13 @@ from scorebook.llm.words import Words, mixed, pieces, runs_of, words_of
 
 ROUNDS = 3
 LONGEST_SYMBOL = 2 ** ROUNDS
-SHARD_BYTES = 16 << 20
+# Keys are counted in shards of so much text, and in no fewer than this, so
+# that a small table keeps all executors busy too.
+SHARD_BYTES, FEWEST_SHARDS = 16 << 20, 128
 
 _WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
-_KEYS = "shard int, keys array<bigint>, rows array<bigint>, places array<int>"
+_KEYS = "shard int, keys array<{}>, rows array<bigint>, places array<int>"
 _PLACES = "row bigint, places array<int>"
 
 
@@ -63,29 +66,30 @@ def _list(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def _addressed(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+def _addressed(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, shards: int,
+               kept: type = np.int64) -> Iterator[pa.RecordBatch]:
     """One row for each shard with a key's first place here. Places whose key
-    repeats here are settled; they travel under key 0 in a row of their own."""
-    order = np.argsort(keys, kind="stable")
-    keys, rows, places = keys[order], rows[order], places[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
-    settled = ~new
-    settled[:-1] |= ~new[1:]
-    # The top 32 bits, scaled: shards are ranges of keys, already in order.
-    shard = ((keys[new] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    repeats here are settled; they travel under key 0 in a row of their own.
+
+    The top half of a key gives its shard; ``kept`` says how many of the lower
+    bits go along to tell keys of one shard apart.
+    """
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    settled = np.flatnonzero(np.bincount(group)[group] > 1)
+    # Places of one document stay together in a shard, which packs well.
+    shard = ((keys[first] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    order = np.lexsort((first, shard))
+    first, shard = first[order], shard[order]
     names, begin = np.unique(shard, return_index=True)
     offsets = np.append(begin, len(shard))
-    yield pa.RecordBatch.from_arrays([
-        pa.array(names), _list(keys[new].view(np.int64), offsets), _list(rows[new], offsets),
-        _list(places[new], offsets)], ["shard", "keys", "rows", "places"])
-    if settled.any():
-        order = np.lexsort((places[settled], rows[settled]))
-        rows, places = rows[settled][order], places[settled][order]
-        whole = np.array([0, len(rows)])
+    columns = ["shard", "keys", "rows", "places"]
+    yield pa.RecordBatch.from_arrays([pa.array(names), _list(keys[first].astype(kept), offsets),
+                                      _list(rows[first], offsets), _list(places[first], offsets)], columns)
+    if len(settled):
+        whole = np.array([0, len(settled)])
         yield pa.RecordBatch.from_arrays([
-            pa.array([int(keys[0]) % shards], pa.int32()), _list(np.zeros(len(rows), np.int64), whole),
-            _list(rows, whole), _list(places, whole)], ["shard", "keys", "rows", "places"])
+            pa.array([int(keys[0]) % shards], pa.int32()), _list(np.zeros(len(settled), kept), whole),
+            _list(rows[settled], whole), _list(places[settled], whole)], columns)
 
 
 def _repeated(table: pa.Table) -> pa.Table:
@@ -134,9 +138,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     if side < LONGEST_SYMBOL - 1:
         raise ValueError(f"a window takes {3 * LONGEST_SYMBOL - 3} words at least")
     # Rows with one id and one text may share a name: they get the same marks.
-    named = carried(documents, F.xxhash64("doc_id", "text").alias("row"), "text")
+    row = F.xxhash64("doc_id", "text").alias("row")
+    named = carried(documents, row)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
+    shards = max(FEWEST_SHARDS, size // SHARD_BYTES)
 
     def cut_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,11 +153,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
                 at = at[whole[at]]
                 if len(at):
                     document = words.documents()[at]
+                    # Half a key is enough here: windows are counted in full below.
                     yield from _addressed(keys[at], piece.column("row").to_numpy()[document],
-                                          (at - words.bounds[document]).astype(np.int32), shards)
+                                          (at - words.bounds[document]).astype(np.int32), shards, np.int32)
 
     def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = pa.RecordBatch.from_arrays([pc.struct_field(batch.column("carried"), "text"), batch.column("row"),
+                                                batch.column("places")], ["text", "row", "places"])
             for piece in pieces(batch):
                 words = words_of(piece.column("text"))
                 keys, whole = runs_of(words, window)
@@ -182,8 +190,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
                          b"".join(word for word, out in zip(words, gone) if not out).decode()))
         return pd.DataFrame(kept, columns=["n_words", "n_removed", "kept_text"])
 
-    narrow = named.select("row", "text")
-    cut_places = _repeated_places(narrow.mapInArrow(cut_keys, _KEYS))
-    windows = narrow.join(cut_places, "row").mapInArrow(window_keys, _KEYS)
+    cut_places = _repeated_places(documents.select(row, "text").mapInArrow(cut_keys, _KEYS.format("int")))
+    # Both joins deal the documents out alike, so Spark exchanges them once.
+    windows = named.join(cut_places, "row").mapInArrow(window_keys, _KEYS.format("bigint"))
     marked = named.join(_repeated_places(windows), "row", "left")
-    return with_carried(marked.withColumn("found", without("text", "places")), "found.*")
+    return with_carried(marked.withColumn("found", without("carried.text", "places")), "found.*")
