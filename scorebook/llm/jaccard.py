@@ -32,7 +32,7 @@ BANDS, ROWS = 32, 5
 STEP = 16
 TOLERANCE = 1e-6
 BLOCK = 256
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 2 << 20
 
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from scorebook.llm.columns import carried, with_carried
-from scorebook.llm.words import text_bytes
+from scorebook.llm.words import by_pieces, text_bytes, text_pieces
 
 SAMPLE, FEWEST = 400, 5
 NGRAM, BUCKETS = 4, 1 << 16
@@ -81,7 +81,8 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     def counted(table: pa.Table) -> pa.Table:
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for chunk in table.column("text").chunks:
-            counts += np.bincount(_ngrams(chunk)[0], minlength=BUCKETS)
+            for piece in text_pieces(chunk):
+                counts += np.bincount(_ngrams(piece)[0], minlength=BUCKETS)
         return pa.table({"language": table.column("language").slice(0, 1), "documents": [table.num_rows],
                          "counts": pa.array([counts], pa.list_(pa.int64()))})
 
@@ -100,8 +101,7 @@ def text_likelihoods(documents: DataFrame, text: str, model: LanguageModel) -> C
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.scores)
 
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def likelihoods(texts: pa.Array) -> pa.Array:
+    def of_piece(texts: pa.Array) -> pa.Array:
         codes, bounds = _ngrams(texts)
         data, offsets = text_bytes(texts)
         letters = np.concatenate([[0], np.cumsum(_LETTERS[data] != 0x20)])[offsets]
@@ -112,6 +112,10 @@ def text_likelihoods(documents: DataFrame, text: str, model: LanguageModel) -> C
                 sums[held, language] = np.add.reduceat(scores[codes], bounds[:-1][held]) / NGRAM
         return pa.array([own if some else None for own, some in zip(sums, lettered)], pa.list_(pa.float64()))
 
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def likelihoods(texts: pa.Array) -> pa.Array:
+        return by_pieces(of_piece, texts)
+
     return likelihoods(text)
 
 

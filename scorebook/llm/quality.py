@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from scorebook.llm.words import text_bytes, words_of
+from scorebook.llm.words import by_pieces, text_bytes, words_of
 
 SAMPLE = 8_000
 BUCKETS = 1 << 18
@@ -120,7 +120,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def held(texts: pa.Array) -> pa.Array:
-        return pa.array([own.astype(np.int32) for own in indicators(texts)], pa.list_(pa.int32()))
+        return by_pieces(lambda piece: pa.array(
+            [own.astype(np.int32) for own in indicators(piece)], pa.list_(pa.int32())), texts)
 
     chosen = (labels.where("quality in (0, 1)").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample))
@@ -144,6 +145,6 @@ def quality_score(documents: DataFrame, text: str, model: QualityModel) -> Colum
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
         own = shared.value
-        return pa.array([own.score(held) for held in indicators(texts)], pa.float64())
+        return by_pieces(lambda piece: pa.array([own.score(held) for held in indicators(piece)], pa.float64()), texts)
 
     return score(text)

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.sharding import QUERY_BLOCK, search_shards
-from scorebook.llm.words import pieces, words_of
+from scorebook.llm.words import pieces, text_pieces, words_of
 from scorebook.plans.staging import stage
 
 K1, B = 1.2, 0.75
 DOCUMENT_BLOCK = 32
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 16 << 20
 
 
 def terms(text: str) -> Column:
@@ -50,7 +50,12 @@ class BlockMaxIndex:
     bounds tighter."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, mean_length: float):
-        document, term, count, lengths = term_counts(texts)
+        found, before = [], 0
+        for piece in text_pieces(texts):
+            document, *counted = term_counts(piece)
+            found.append((document + before, *counted))
+            before += len(piece)
+        document, term, count, lengths = map(np.concatenate, zip(*found))
         order = np.lexsort((ids, lengths))
         place = np.empty(len(ids), dtype=np.int64)
         place[order] = np.arange(len(ids))

@@ -10,8 +10,8 @@ tested at once, and only words with a failing pair are merged step by step.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.words import by_pieces
+
 # How byte-level vocabularies cut a text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Where white space comes before a space, a text is not cut at its spaces.
+MIXED_SPACE = regex.compile(r"\s ")
 NEVER = np.int64(1 << 40)
-KNOWN_WORDS = 200_000
+LONG_WORD = 32
+KNOWN_CHUNKS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -65,7 +70,13 @@ class Vocabulary:
         for a, b, c in pairs.tolist():
             stable[c] &= stable[a] and stable[b]
         self.numbers = {self.contents[n]: n for n in ids.values() if stable[n]}
-        self.longest = max(map(len, self.numbers))
+        # Lengths of the tokens that begin with given three bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.numbers:
+            if len(token) > 2:
+                lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self.lengths = {start: sorted(own, reverse=True) for start, own in lengths.items()}
+        self.produced = pairs[:, 2]
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair, NEVER if there is none."""
@@ -105,13 +116,14 @@ class Vocabulary:
 
     def proposed(self, word: bytes) -> list[int]:
         """Tokens by greedy longest match."""
-        tokens, at, size, numbers = [], 0, len(word), self.numbers
+        tokens, at, size, numbers, lengths = [], 0, len(word), self.numbers, self.lengths
         while at < size:
-            end = min(size, at + self.longest)
-            while word[at:end] not in numbers:
-                end -= 1
-            tokens.append(numbers[word[at:end]])
-            at = end
+            for length in lengths.get(word[at:at + 3], (2, 1)):
+                token = numbers.get(word[at:at + length])
+                if token is not None and at + length <= size:
+                    tokens.append(token)
+                    at += length
+                    break
         return tokens
 
     def merged(self, word: bytes) -> list[int]:
@@ -138,41 +150,79 @@ class Vocabulary:
     def _merge(self, left: int, right: int) -> tuple[int, int] | None:
         return self.merges.get((left, right))
 
-    def encoded(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Token ids (32-bit integers in a row) of each different word."""
-        words = list(words)
+    def merged_together(self, words: list[bytes]) -> list[list[int]]:
+        """Tokens of many short words, one merge in each word at a time."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        letters = np.array([self.numbers[bytes([b])] for b in range(256)])
+        tokens, owner = letters[np.frombuffer(b"".join(words), dtype=np.uint8)], np.repeat(np.arange(len(words)), sizes)
+
+        def ranks_at(places: np.ndarray) -> np.ndarray:
+            after = np.minimum(places + 1, len(tokens) - 1)
+            inside = (after > places) & (owner[after] == owner[places])
+            return np.where(inside, self.pair_ranks(tokens[places], tokens[after]), NEVER)
+
+        ranks = ranks_at(np.arange(len(tokens)))
+        while True:
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.minimum.reduceat(ranks, first)[owner]
+            at = np.flatnonzero((ranks == lowest) & (ranks < NEVER))
+            if not len(at):
+                return [own.tolist() for own in np.split(tokens, first[1:])]
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            tokens[at] = self.produced[ranks[at]]
+            keep = np.ones(len(tokens), dtype=bool)
+            keep[at + 1] = False
+            tokens, owner, ranks = tokens[keep], owner[keep], ranks[keep]
+            at = at - np.arange(len(at))
+            ranks[at] = ranks_at(at)
+            at = at[at > 0] - 1
+            ranks[at] = ranks_at(at)
+
+    def encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Token ids (32-bit integers in a row) of each word."""
         raw = [word.encode() for word in words]
         tokens = [self.proposed(word) for word in raw]
         sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
-        flat = np.fromiter((t for own in tokens for t in own), dtype=np.int64, count=sizes.sum())
+        flat = np.fromiter(chain.from_iterable(tokens), dtype=np.int64, count=sizes.sum())
         owner = np.repeat(np.arange(len(tokens)), sizes)
         inner = np.flatnonzero(owner[:-1] == owner[1:])
         pairs, place = np.unique(flat[inner] * len(self.rank) + flat[inner + 1], return_inverse=True)
         intact = self.compatible(*np.divmod(pairs, len(self.rank)))
-        for failing in np.unique(owner[inner[~intact[place]]]).tolist():
-            tokens[failing] = self.merged(raw[failing])
-        return {word: np.array(own, dtype=np.int32).tobytes() for word, own in zip(words, tokens)}
+        failing = np.unique(owner[inner[~intact[place]]]).tolist()
+        short = [i for i in failing if len(raw[i]) <= LONG_WORD]
+        if short:
+            for i, own in zip(short, self.merged_together([raw[i] for i in short])):
+                tokens[i] = own
+        for i in failing:
+            if len(raw[i]) > LONG_WORD:
+                tokens[i] = self.merged(raw[i])
+        sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)))])
+        whole = np.fromiter(chain.from_iterable(tokens), dtype=np.int32, count=sizes[-1]).tobytes()
+        cuts = (4 * sizes).tolist()
+        return {word: whole[begin:end] for word, begin, end in zip(words, cuts, cuts[1:])}
+
+
+def chunks_of(text: str) -> list[str]:
+    """Cut a text where no word crosses: before single spaces, or not at all."""
+    if MIXED_SPACE.search(text):
+        return WORDS.findall(text)
+    first, *others = text.split(" ")
+    return [first, *(" " + chunk for chunk in others)]
 
 
 def _encode_batch(vocabulary: Vocabulary, known: dict[str, bytes], texts: pa.Array) -> pa.Array:
     special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
     marks = {name: np.array([number], dtype=np.int32).tobytes() for name, number in vocabulary.special.items()}
-    encoded = []
-    for text in texts.to_pylist():
-        parts = []
-        for part in special.split(text or "") if special else [text or ""]:
-            if part in marks:
-                parts.append(marks[part])
-                continue
-            words = WORDS.findall(part)
-            new = {word for word in words if word not in known}
-            if new:
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                    new = set(words)
-                known.update(vocabulary.encoded(new))
-            parts.extend(map(known.__getitem__, words))
-        encoded.append(b"".join(parts))
+    parts = [special.split(text or "") if special else [text or ""] for text in texts.to_pylist()]
+    chunked = [[[part] if part in marks else chunks_of(part) for part in own] for own in parts]
+    chunks = set(chain.from_iterable(chain.from_iterable(chunked)))
+    if len(known) > KNOWN_CHUNKS:
+        known.clear()
+    known.update(marks)
+    new = {chunk: WORDS.findall(chunk) for chunk in chunks if chunk not in known}
+    known.update(vocabulary.encoded(list({word for own in new.values() for word in own if word not in known})))
+    known.update({chunk: b"".join(map(known.__getitem__, own)) for chunk, own in new.items()})
+    encoded = [b"".join(map(known.__getitem__, chain.from_iterable(own))) for own in chunked]
     offsets = np.cumsum([0, *(len(own) // 4 for own in encoded)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
 
@@ -182,13 +232,13 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> C
 
     Strings of special tokens become their own id, as tokenizers do. A null or
     empty text has no tokens. Each Python worker keeps the words it has met,
-    up to ``KNOWN_WORDS``.
+    about ``KNOWN_CHUNKS``.
     """
     shared, known = spark.sparkContext.broadcast(vocabulary), {}
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return _encode_batch(shared.value, known, texts)
+        return by_pieces(lambda piece: _encode_batch(shared.value, known, piece), texts)
 
     return ids(text)
 
@@ -203,10 +253,11 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
         contents = shared.value
-        flat, sizes = arrays.flatten().to_pylist(), pc.fill_null(arrays.value_lengths(), 0).to_pylist()
+        flat, sizes = arrays.flatten().to_numpy(), pc.fill_null(arrays.value_lengths(), 0).to_pylist()
         texts, at = [], 0
         for size in sizes:
-            texts.append(b"".join([contents[i] for i in flat[at:at + size]]).decode("utf-8", "replace"))
+            own = b"".join(map(contents.__getitem__, flat[at:at + size].tolist()))
+            texts.append(own.decode("utf-8", "replace"))
             at += size
         return pc.if_else(arrays.is_valid(), pa.array(texts, pa.string()), None)
 

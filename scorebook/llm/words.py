@@ -7,7 +7,7 @@ U+000D. Hashes are polynomials over UTF-8 bytes (words) or over word hashes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,14 +60,28 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with a few megabytes of text each."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut a column of texts into runs of a few megabytes each."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     piece = np.cumsum(sizes.astype(np.int64)) // PIECE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
     for first, last in zip(cuts, cuts[1:]):
         if last > first:
-            yield batch.slice(first, last - first)
+            yield texts.slice(first, last - first)
+
+
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch with a column ``text`` in the same way."""
+    first = 0
+    for texts in text_pieces(batch.column("text")):
+        yield batch.slice(first, len(texts))
+        first += len(texts)
+
+
+def by_pieces(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply ``work`` piece by piece, which bounds its memory."""
+    done = [work(piece) for piece in text_pieces(texts)]
+    return pa.concat_arrays(done) if done else work(texts)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
