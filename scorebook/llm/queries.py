@@ -18,7 +18,7 @@ from scorebook.llm.neighbours import nearest_vectors
 from scorebook.llm.quality import fit_quality, quality_score
 from scorebook.llm.repeats import remove_repeated_passages
 from scorebook.llm.search import search_documents
-from scorebook.llm.tokens import Vocabulary, decode, encode
+from scorebook.llm.tokens import Vocabulary, encode
 from scorebook.llm.urls import Rule, alias_links, judge_urls
 from scorebook.llm.words import SPACES
 from scorebook.sources.tables import table_path
@@ -75,9 +75,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and fingerprint of each document's tokens, and the fingerprint
     of what they decode to."""
-    vocabulary = byte_vocabulary()
-    ids = _table(spark, folder, "documents").select("doc_id", encode(spark, "text", vocabulary).alias("ids"))
-    decoded = ids.select("doc_id", "ids", decode(spark, "ids", vocabulary).alias("decoded"))
+    tokens = encode(spark, "text", byte_vocabulary())
+    decoded = _table(spark, folder, "documents").select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -29,7 +29,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 MIXED_SPACE = regex.compile(r"\s ")
 NEVER = np.int64(1 << 40)
 LONG_WORD = 32
-KNOWN_CHUNKS = 300_000
+KNOWN_CHUNKS = 150_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -227,20 +227,35 @@ def _encode_batch(vocabulary: Vocabulary, known: dict[str, bytes], texts: pa.Arr
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32)))
 
 
+def _decode_batch(contents: list[bytes], arrays: pa.Array) -> pa.Array:
+    flat, sizes = arrays.flatten().to_numpy(), pc.fill_null(arrays.value_lengths(), 0).to_pylist()
+    texts, at = [], 0
+    for size in sizes:
+        own = b"".join(map(contents.__getitem__, flat[at:at + size].tolist()))
+        texts.append(own.decode("utf-8", "replace"))
+        at += size
+    return pc.if_else(arrays.is_valid(), pa.array(texts, pa.string()), None)
+
+
 def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
-    """Token ids of a text column as an array of integers.
+    """Tokens of a text column, as a struct of ``ids`` and ``decoded``, the text
+    that the ids give back.
 
     Strings of special tokens become their own id, as tokenizers do. A null or
-    empty text has no tokens. Each Python worker keeps the words it has met,
-    about ``KNOWN_CHUNKS``.
+    empty text has no tokens. Each Python worker keeps the pieces of text it
+    has met, about ``KNOWN_CHUNKS``.
     """
     shared, known = spark.sparkContext.broadcast(vocabulary), {}
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        return by_pieces(lambda piece: _encode_batch(shared.value, known, piece), texts)
+    def of_piece(texts: pa.Array) -> pa.Array:
+        ids = _encode_batch(shared.value, known, texts)
+        return pa.StructArray.from_arrays([ids, _decode_batch(shared.value.contents, ids)], ["ids", "decoded"])
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def tokens(texts: pa.Array) -> pa.Array:
+        return by_pieces(of_piece, texts)
 
-    return ids(text)
+    return tokens(text)
 
 
 def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -252,13 +267,6 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
 
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        contents = shared.value
-        flat, sizes = arrays.flatten().to_numpy(), pc.fill_null(arrays.value_lengths(), 0).to_pylist()
-        texts, at = [], 0
-        for size in sizes:
-            own = b"".join(map(contents.__getitem__, flat[at:at + size].tolist()))
-            texts.append(own.decode("utf-8", "replace"))
-            at += size
-        return pc.if_else(arrays.is_valid(), pa.array(texts, pa.string()), None)
+        return _decode_batch(shared.value, arrays)
 
     return text(ids)

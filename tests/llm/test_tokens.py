@@ -39,8 +39,9 @@ def test_equals_the_library_and_decodes(spark, vocabulary, library):
     texts = made_up_texts()
     rows = [(i, text) for i, text in enumerate(texts)] + [(-1, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    ids = encode(spark, "text", vocabulary)
-    found = table.select("doc_id", "text", ids.alias("ids"), decode(spark, ids, vocabulary).alias("back")).collect()
+    tokens = table.select("doc_id", "text", encode(spark, "text", vocabulary).alias("tokens")).select("doc_id", "text", "tokens.*")
+    found = tokens.withColumn("back", decode(spark, "ids", vocabulary)).collect()
+    assert all(row.back == row.decoded for row in found)
     for row in found:
         expected = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == expected, row.text
