@@ -14,7 +14,7 @@ from scorebook.llm.language import fit_languages, identify_languages
 from scorebook.llm.mixing import in_training_order, mix_sources
 from scorebook.llm.queries import byte_vocabulary
 from scorebook.llm.repeats import remove_repeated_passages
-from scorebook.llm.tokens import decode, encode
+from scorebook.llm.tokens import encode
 from scorebook.plans.staging import stage
 from scorebook.sources.tables import table_path
 
@@ -45,10 +45,9 @@ def mix_into_training_order(spark: SparkSession, documents: DataFrame, folder: s
 
 def encode_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Add token ids, and whether they decode to the text again."""
-    vocabulary = byte_vocabulary()
-    encoded = documents.withColumn("token_ids", encode(spark, "text", vocabulary))
-    decoded = encoded.withColumn("decoded", decode(spark, "token_ids", vocabulary))
-    return decoded.withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    encoded = documents.withColumn("tokens", encode(spark, "text", byte_vocabulary()))
+    decodes = F.col("tokens.decoded") == F.coalesce("text", F.lit(""))
+    return encoded.withColumn("token_ids", F.col("tokens.ids")).withColumn("decodes", decodes).drop("tokens")
 
 
 STAGES = [
