@@ -45,7 +45,7 @@ def file_number_from_name(name: ColumnOrName = "member_name") -> Column:
     fit BIGINT gives NULL.
     """
     prefix = F.substring_index(_col(name), ".", 1)
-    return F.when(prefix.rlike("^[0-9]+$"), prefix.try_cast("bigint"))
+    return F.when(prefix.rlike(r"^[0-9]+\z"), prefix.try_cast("bigint"))
 
 
 def iso_date(text: ColumnOrName) -> Column:

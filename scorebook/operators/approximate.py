@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.batting import batter_year_totals, match_attributes
-from scorebook.operators.joins import broadcast_if_small
 
 # Quantile-summary accuracy: rank error at most n / ACCURACY.
 ACCURACY = 10_000
@@ -29,13 +28,14 @@ def approx_top_strike_rate_batters(matches: DataFrame, innings: DataFrame,
     rows are kept by comparing with it, with no window over the partition.
     """
     totals = batter_year_totals(matches, innings)
-    rated = totals.where(F.col("strike_rate").isNotNull())
-    cuts = (rated.groupBy("match_year", "gender")
-            .agg(F.percentile_approx("strike_rate", 1.0 - fraction, ACCURACY).alias("cut"))
+    # Batters without a rate rank below every other, and count.
+    ranked = totals.withColumn("ranked_rate", F.coalesce("strike_rate", F.lit(-1.0)))
+    cuts = (ranked.groupBy("match_year", "gender")
+            .agg(F.percentile_approx("ranked_rate", 1.0 - fraction, ACCURACY).alias("cut"))
             .select(F.col("match_year").alias("cut_year"), F.col("gender").alias("cut_gender"), "cut"))
     cond = (F.col("match_year") == F.col("cut_year")) & F.col("gender").eqNullSafe(F.col("cut_gender"))
-    joined = rated.join(broadcast_if_small(cuts), cond)
-    return (joined.where(F.col("strike_rate") >= F.col("cut"))
+    joined = ranked.join(cuts, cond)
+    return (joined.where(F.col("ranked_rate") >= F.col("cut"))
             .select("match_year", "batter", "gender", "delivery_cnt",
                     "total_batter_runs", "strike_rate"))
 

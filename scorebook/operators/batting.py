@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions import match_year, runs_per_six, strike_rate, year_range
-from scorebook.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
 from scorebook.operators.ranking import percent_rank_desc
 
 
@@ -71,20 +70,9 @@ _BATTER_YEAR_COLUMNS = ["match_year", "batter", "gender", "delivery_cnt",
                         "total_batter_runs", "strike_rate"]
 
 
-def restrict_to_matches(innings: DataFrame, matches: DataFrame,
-                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Deliveries of the given matches only, filtered before any shuffle.
-
-    When the matches' file numbers are estimated small enough to broadcast,
-    a broadcast semi-join drops other deliveries where they are read.
-    Otherwise the deliveries are left whole: the later join filters them
-    after the per-match reduction, which is cheaper than shuffling raw rows.
-    """
-    keys = matches.select("file_number")
-    size = estimated_bytes(keys)
-    if size is not None and size <= max_bytes:
-        return innings.join(F.broadcast(keys), "file_number", "left_semi")
-    return innings
+def restrict_to_matches(innings: DataFrame, matches: DataFrame) -> DataFrame:
+    """Deliveries of the given matches only."""
+    return innings.join(matches.select("file_number"), "file_number", "left_semi")
 
 
 def top_strike_rate_batters(matches: DataFrame, innings: DataFrame,
@@ -225,55 +213,6 @@ def player_match_counts_by_year(matches: DataFrame, innings: DataFrame) -> DataF
 
 # Reference SQL (DuckDB) over tables registered as views under their names.
 
-_BATTER_YEAR_CTE = """
-  batter_match AS (
-    SELECT file_number, batter, count(*) AS delivery_cnt, sum(batter_runs) AS total_batter_runs
-    FROM innings GROUP BY 1, 2
-  ),
-  batter_year AS (
-    SELECT CAST(year(m.match_date) AS BIGINT) AS match_year, b.batter, m.gender,
-           CAST(sum(b.delivery_cnt) AS BIGINT) AS delivery_cnt,
-           CAST(sum(b.total_batter_runs) AS BIGINT) AS total_batter_runs
-    FROM match_outcome m JOIN batter_match b ON m.file_number = b.file_number
-    GROUP BY 1, 2, 3
-  ),
-  batter_year_rates AS (
-    SELECT *, total_batter_runs * 100.0::DOUBLE / delivery_cnt AS strike_rate FROM batter_year
-  ),
-  ranked AS (
-    SELECT *, percent_rank() OVER (PARTITION BY match_year, gender ORDER BY strike_rate DESC NULLS LAST) AS strike_rate_pctl
-    FROM batter_year_rates
-  )"""
-
-BATTER_MATCH_TOTALS_SQL = """
-SELECT file_number, batter, CAST(count(*) AS BIGINT) AS delivery_cnt, CAST(sum(batter_runs) AS BIGINT) AS total_batter_runs
-FROM innings GROUP BY 1, 2
-"""
-
-BATTER_YEAR_TOTALS_SQL = f"""
-WITH {_BATTER_YEAR_CTE}
-SELECT match_year, batter, gender, delivery_cnt, total_batter_runs, strike_rate FROM batter_year_rates
-"""
-
-STRIKE_RATE_PERCENTILES_SQL = f"""
-WITH {_BATTER_YEAR_CTE}
-SELECT match_year, batter, gender, delivery_cnt, total_batter_runs, strike_rate, strike_rate_pctl FROM ranked
-"""
-
-TOP_STRIKE_RATE_BATTERS_SQL = f"""
-WITH {_BATTER_YEAR_CTE}
-SELECT match_year, batter, gender, delivery_cnt, total_batter_runs, strike_rate FROM ranked
-WHERE match_year = 2019 AND strike_rate_pctl <= 0.05
-ORDER BY gender NULLS FIRST, strike_rate_pctl
-"""
-
-TOP_STRIKE_RATE_BATTERS_ALL_YEARS_SQL = f"""
-WITH {_BATTER_YEAR_CTE}
-SELECT match_year, batter, gender, delivery_cnt, total_batter_runs, strike_rate FROM ranked
-WHERE strike_rate_pctl <= 0.05
-ORDER BY match_year, gender NULLS FIRST, strike_rate_pctl
-"""
-
 BATTER_CAREER_TOTALS_SQL = """
 SELECT i.batter, m.gender, CAST(count(DISTINCT i.file_number) AS BIGINT) AS matches,
        CAST(count(*) AS BIGINT) AS delivery_cnt, CAST(sum(i.batter_runs) AS BIGINT) AS total_batter_runs,
@@ -329,15 +268,6 @@ SELECT file_number, team,
 FROM innings GROUP BY 1, 2
 """
 
-TOP_RUN_SCORERS_BY_YEAR_SQL = f"""
-WITH {_BATTER_YEAR_CTE}
-SELECT * FROM (
-  SELECT match_year, batter, gender, total_batter_runs, delivery_cnt,
-         CAST(rank() OVER (PARTITION BY match_year, gender ORDER BY total_batter_runs DESC NULLS LAST) AS INTEGER) AS runs_rank
-  FROM batter_year
-) WHERE runs_rank <= 10
-"""
-
 PLAYER_MATCH_COUNTS_BY_YEAR_SQL = """
 WITH names AS (
   SELECT file_number, batter AS name FROM innings

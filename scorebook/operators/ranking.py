@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import broadcast_if_small
 
 # Quantile-summary accuracy used to place range boundaries.
 _ACCURACY = 10_000
@@ -54,7 +53,7 @@ def percent_rank_desc(df: DataFrame, by: list[str], value: str, out: str,
     probs = [i / buckets for i in range(1, buckets)]
     bounds = rated.groupBy(*by).agg(F.percentile_approx(value, probs, _ACCURACY).alias("_bounds"))
     placed_bounds = _keyed(bounds, by)
-    placed = (rated.join(broadcast_if_small(placed_bounds), _on(by))
+    placed = (rated.join(placed_bounds, _on(by))
               .select(*by, value, "_c",
                       F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket")))
 
@@ -77,7 +76,7 @@ def percent_rank_desc(df: DataFrame, by: list[str], value: str, out: str,
     keyed_ranks = _keyed(ranks, by + [value])
     joined = (df.join(keyed_ranks, _on(by + [value]), "left")
               .drop(*[f"_k_{c}" for c in by + [value]])
-              .join(broadcast_if_small(totals), _on(by)))
+              .join(totals, _on(by)))
     rank = F.when(F.col(value).isNull(), F.col("_nn") + 1).otherwise(F.col("_rank"))
     pctl = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise((rank - 1) / (F.col("_n") - 1))
     return joined.select(*df.columns, pctl.cast("double").alias(out))

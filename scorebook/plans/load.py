@@ -39,10 +39,6 @@ from scorebook.sources.documents import parse_members
 from scorebook.sources.schemas import MATCH_DATA_COLUMNS
 from scorebook.sources.warehouse import Warehouse, run_concurrently
 
-# Largest ordinal list that is broadcast to filter members locally; beyond it
-# the filter is a shuffle join.
-MAX_BROADCAST_ORDINALS = 2_000_000
-
 
 class ArchiveLoadError(RuntimeError):
     """A stopping load met a member it cannot load. Earlier members are loaded."""
@@ -171,31 +167,14 @@ def _chunk_stats(statuses: DataFrame) -> dict[int, _ChunkStats]:
 
 def _loaded_documents(staged: DataFrame, statuses: DataFrame, stats: dict[int, _ChunkStats],
                       chunk: int | None = None) -> DataFrame:
-    """Staged documents of loaded members (of one chunk, if given).
-
-    Whichever ordinal list is smaller - loaded members, or valid members that
-    are not loaded - is broadcast when its counted size is within bounds, so
-    the documents are filtered where they are; otherwise a shuffle join
-    filters them.
-    """
+    """Staged documents of loaded members (of one chunk, if given)."""
     valid = staged.where(F.col("reason").isNull())
     if chunk is not None:
         statuses = statuses.where(F.col("chunk") == chunk)
         part = stats[chunk]
         valid = valid.where(F.col("member_ordinal").between(part.lo, part.hi))
-        n_loaded, n_other = part.loaded, part.other
-    else:
-        n_loaded = sum(p.loaded for p in stats.values())
-        n_other = sum(p.other for p in stats.values())
-    is_loaded = F.col("status") == loading.LOADED
-    if n_loaded <= MAX_BROADCAST_ORDINALS:
-        keep = statuses.where(is_loaded).select("member_ordinal")
-        return valid.join(F.broadcast(keep), "member_ordinal", "left_semi")
-    if n_other <= MAX_BROADCAST_ORDINALS:
-        drop = statuses.where(~is_loaded).select("member_ordinal")
-        return valid.join(F.broadcast(drop), "member_ordinal", "left_anti")
-    keep = statuses.where(is_loaded).select("member_ordinal")
-    return valid.join(keep, "member_ordinal", "left_semi")
+    loaded = statuses.where(F.col("status") == loading.LOADED).select("member_ordinal")
+    return valid.join(loaded, "member_ordinal", "left_semi")
 
 
 def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from scorebook.operators import documents as docs
 from scorebook.operators import loading
-from scorebook.operators.joins import broadcast_if_small
 from scorebook.session import new_scratch_dir
 from scorebook.sources.documents import parse_members, valid_members
 from scorebook.sources.schemas import MATCH_DATA_COLUMNS
@@ -35,7 +34,7 @@ def _audit_of(rows: DataFrame) -> DataFrame:
 def _replace_audit(new_rows: DataFrame, old: DataFrame, now: datetime.datetime,
                    columns: list[str]) -> DataFrame:
     ts = F.lit(now).cast("timestamp")
-    joined = new_rows.join(broadcast_if_small(_audit_of(old)), "file_number", "left")
+    joined = new_rows.join(_audit_of(old), "file_number", "left")
     return joined.select(
         *columns,
         F.coalesce("_created", ts).alias("create_dt_tm"),
@@ -63,13 +62,11 @@ def apply_revisions(spark: SparkSession, archive: DataFrame, warehouse: Warehous
     if chosen.isEmpty():
         return None
 
-    # The chosen list is one row per revised file; it is broadcast only when
-    # its estimated size allows.
-    revised = staged.join(broadcast_if_small(chosen), ["member_ordinal", "file_number"], "left_semi")
+    revised = staged.join(chosen, ["member_ordinal", "file_number"], "left_semi")
     files = chosen.select("file_number")
 
     def old_rows(table: str) -> DataFrame:
-        return warehouse.read(table).join(broadcast_if_small(files), "file_number", "left_semi")
+        return warehouse.read(table).join(files, "file_number", "left_semi")
 
     meta = docs.file_metadata(revised).drop("member_ordinal")
     ledger_rows = _replace_audit(meta, old_rows("file_processed"), now,

@@ -58,8 +58,9 @@ def _reader(path: str):
                         info = infos[i]
                         rows["member_ordinal"].append(i)
                         rows["member_name"].append(info.filename)
-                        rows["modified_at"].append(
-                            datetime.datetime(*info.date_time, tzinfo=datetime.timezone.utc))
+                        # A member without a date has month and day 0.
+                        rows["modified_at"].append(datetime.datetime(
+                            *info.date_time, tzinfo=datetime.timezone.utc) if info.date_time[1] else None)
                         rows["content"].append(zf.read(info))
                     yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
     return read

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from scorebook.functions import file_number_from_name, first_match_date, is_json_member
 from scorebook.sources.schemas import CORRUPT_RECORD, DOCUMENT_WITH_CORRUPT
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD,
+                  "allowSingleQuotes": "false"}
 
 
 def list_members(archive: DataFrame) -> DataFrame:
@@ -47,7 +48,10 @@ def rejection_reason(doc: Column = None, text: Column = None,
     corrupt = doc[CORRUPT_RECORD]
     unparsed = (doc.isNull()
                 | (corrupt.isNotNull() & doc["meta"].isNull() & info.isNull() & doc["innings"].isNull())
-                | ~text.rlike(r"\}\s*$"))
+                | ~text.rlike(r"\}\s*$")
+                # A list around one object has one entry; the parser alone
+                # takes the first object and ignores what follows.
+                | (F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) != 1))
     checks = [
         (file_number.isNull(), "file number in the member name is not an integer"),
         (text.isNull(), "content is not valid UTF-8"),

@@ -37,7 +37,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebook.operators.joins import broadcast_if_small, estimated_bytes
 from scorebook.sources import schemas
 from scorebook.sources.tables import read_table, table_path
 
@@ -214,7 +213,7 @@ class Warehouse:
         if replacing and name in ("file_processed", "match_outcome", "innings"):
             tomb = (self._read_dataset("_replaced", REPLACED, replacing)
                     .groupBy("file_number").agg(F.max(LOAD_ID).alias("_replaced_by")))
-            df = (df.join(broadcast_if_small(tomb), "file_number", "left")
+            df = (df.join(tomb, "file_number", "left")
                   .where(F.col("_replaced_by").isNull() | (F.col(LOAD_ID) >= F.col("_replaced_by")))
                   .drop("_replaced_by")
                   .select(*schema.fieldNames(), LOAD_ID))
@@ -240,7 +239,7 @@ class Warehouse:
             if len(own) < 2:
                 continue
             rows = self.read(name, with_load_id=True).where(F.col(LOAD_ID).isin(own)).drop(LOAD_ID)
-            size = estimated_bytes(rows) or target_bytes
+            size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
             parts = max(1, -(-size // target_bytes))
             key = "file_number" if "file_number" in rows.columns else "id"
             frames[name] = rows.repartition(parts, key).sortWithinPartitions(key)
