@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from scorebook.llm.columns import carried, with_carried
-from scorebook.llm.words import by_pieces, text_bytes, text_pieces
+from scorebook.llm.words import WORK_BYTES, by_pieces, text_bytes, text_pieces
 
 SAMPLE, FEWEST = 400, 5
 NGRAM, BUCKETS = 4, 1 << 16
@@ -81,7 +81,7 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     def counted(table: pa.Table) -> pa.Table:
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for chunk in table.column("text").chunks:
-            for piece in text_pieces(chunk):
+            for piece in text_pieces(chunk, WORK_BYTES):
                 counts += np.bincount(_ngrams(piece)[0], minlength=BUCKETS)
         return pa.table({"language": table.column("language").slice(0, 1), "documents": [table.num_rows],
                          "counts": pa.array([counts], pa.list_(pa.int64()))})

@@ -10,6 +10,7 @@ tested at once, and only words with a failing pair are merged step by step.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.words import by_pieces
+from scorebook.llm.words import WORK_BYTES, text_pieces
 
 # How byte-level vocabularies cut a text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -243,17 +244,18 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> C
 
     Strings of special tokens become their own id, as tokenizers do. A null or
     empty text has no tokens. Each Python worker keeps the pieces of text it
-    has met, about ``KNOWN_CHUNKS``.
+    has met, about ``KNOWN_CHUNKS``, and hands its results back every
+    ``WORK_BYTES`` of text.
     """
-    shared, known = spark.sparkContext.broadcast(vocabulary), {}
-
-    def of_piece(texts: pa.Array) -> pa.Array:
-        ids = _encode_batch(shared.value, known, texts)
-        return pa.StructArray.from_arrays([ids, _decode_batch(shared.value.contents, ids)], ["ids", "decoded"])
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("ids array<int>, decoded string")
-    def tokens(texts: pa.Array) -> pa.Array:
-        return by_pieces(of_piece, texts)
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, bytes] = {}
+        for texts in batches:
+            for piece in text_pieces(texts, WORK_BYTES):
+                ids = _encode_batch(shared.value, known, piece)
+                yield pa.StructArray.from_arrays([ids, _decode_batch(shared.value.contents, ids)], ["ids", "decoded"])
 
     return tokens(text)
 

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
-PIECE_BYTES = 2 << 20
+# Texts whose results leave together, and texts worked on at one time.
+PIECE_BYTES, WORK_BYTES = 2 << 20, 1 << 19
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -46,7 +47,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def _powers_of(base: int, count: int) -> np.ndarray:
     known = _powers.get(base)
     if known is None or len(known) < count:
-        factors = np.full(max(count, PIECE_BYTES + 1), base, dtype=np.uint64)
+        factors = np.full(max(count, WORK_BYTES + 1), base, dtype=np.uint64)
         factors[0] = 1
         known = _powers[base] = np.cumprod(factors)
     return known[:count]
@@ -60,10 +61,10 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a column of texts into runs of a few megabytes each."""
+def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
+    """Cut a column of texts into runs of about ``piece_bytes`` each."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    piece = np.cumsum(sizes.astype(np.int64)) // PIECE_BYTES
+    piece = np.cumsum(sizes.astype(np.int64)) // piece_bytes
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
     for first, last in zip(cuts, cuts[1:]):
         if last > first:
@@ -80,7 +81,7 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def by_pieces(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply ``work`` piece by piece, which bounds its memory."""
-    done = [work(piece) for piece in text_pieces(texts)]
+    done = [work(piece) for piece in text_pieces(texts, WORK_BYTES)]
     return pa.concat_arrays(done) if done else work(texts)
 
 
@@ -94,6 +95,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def words_of(texts: pa.Array) -> Words:
     """Hash every word of every text; a null text has no words."""
+    found = [_words_of(piece) for piece in text_pieces(texts, WORK_BYTES)] or [_words_of(texts)]
+    counts = np.concatenate([np.diff(words.bounds) for words in found])
+    return Words(np.concatenate([words.hashes for words in found]), np.concatenate([[0], np.cumsum(counts)]))
+
+
+def _words_of(texts: pa.Array) -> Words:
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = ~_IS_SPACE[data]
