@@ -14,7 +14,8 @@ chunk appends ledger, match, delivery and player rows as one warehouse load
 and commits it. A run that stops (process killed, task lost for good) is
 resumed by calling the load again with the same ``run_id``: the saved plan is
 reused and chunks already committed are skipped, so the tables end as after
-one uninterrupted run.
+one uninterrupted run. Files that another load has taken in meanwhile are not
+written again; they become duplicates. Two loads must not run at the same time.
 
 Modes follow the two ways the load can meet a member it cannot take:
 ``stop`` loads the members before the first such member and then raises
@@ -37,7 +38,7 @@ from scorebook.operators import documents as docs
 from scorebook.operators import loading
 from scorebook.sources.documents import parse_members
 from scorebook.sources.schemas import MATCH_DATA_COLUMNS
-from scorebook.sources.warehouse import Warehouse, run_concurrently
+from scorebook.sources.warehouse import LOAD_ID, Warehouse, run_concurrently
 
 
 class ArchiveLoadError(RuntimeError):
@@ -177,6 +178,19 @@ def _loaded_documents(staged: DataFrame, statuses: DataFrame, stats: dict[int, _
     return valid.join(loaded, "member_ordinal", "left_semi")
 
 
+def _without_files_loaded_since(run: _Run, statuses: DataFrame) -> DataFrame:
+    """The planned statuses, with files that other loads have taken in since
+    then as duplicates. Written down, because the ledger grows during the run."""
+    own = [c["load_id"] for c in run.wh.commits() if c.get("run_id") == run.run_id]
+    others = run.wh.read("file_processed", with_load_id=True).where(~F.col(LOAD_ID).isin(own))
+    taken = F.col("known") & (F.col("status") == loading.LOADED)
+    path = run.path(f"resumed-statuses-{uuid.uuid4().hex[:8]}")
+    (statuses.join(loading.known_file_numbers(others), "file_number", "left")
+     .withColumn("status", F.when(taken, loading.DUPLICATE).otherwise(F.col("status")))
+     .select(statuses.columns).write.parquet(path))
+    return run.wh.spark.read.parquet(path)
+
+
 def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
                  on_error: str = "stop", run_id: str | None = None,
                  commit_every: int | None = None,
@@ -193,7 +207,8 @@ def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
         raise ValueError("on_error must be 'stop' or 'skip'")
     warehouse.create_tables()
     run = _Run(warehouse, run_id or uuid.uuid4().hex)
-    if not run.plan_ready():
+    resumed = run.plan_ready()
+    if not resumed:
         load_time = load_time or datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
         _stage_and_plan(spark, archive, warehouse, run, on_error, commit_every, load_time)
     plan = run.plan_info()
@@ -202,6 +217,13 @@ def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
     statuses = run.read(plan["statuses"].rsplit("/", 1)[1])
     new_matches = run.read(plan["matches"].rsplit("/", 1)[1])
     new_players = run.read(plan["players"].rsplit("/", 1)[1])
+    if resumed:
+        statuses = _without_files_loaded_since(run, statuses)
+        still_loaded = statuses.where(F.col("status") == loading.LOADED).select("member_ordinal")
+        new_matches = loading.new_matches(new_matches, warehouse.read("match_outcome")).join(
+            still_loaded, "member_ordinal", "left_semi")
+        new_players = new_players.join(warehouse.read("players").select("id"), "id", "left_anti").join(
+            still_loaded, "member_ordinal", "left_semi")
 
     done = {c["chunk"] for c in warehouse.commits() if c.get("run_id") == run.run_id}
     stats = _chunk_stats(statuses)

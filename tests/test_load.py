@@ -96,3 +96,21 @@ def test_restart_after_partial_commits_equals_one_run(spark, sf01):
     assert len(report.committed_chunks) > 1
     ledger = wh.read("file_processed").groupBy("file_number").count().where(F.col("count") > 1)
     assert ledger.count() == 0
+
+
+def test_resumed_load_leaves_files_that_another_load_took_in(spark, sf01):
+    wh = load_jobs.seeded_warehouse(spark, sf01)
+
+    def stop(chunk):
+        raise KeyboardInterrupt("stopped after the first chunk")
+
+    with pytest.raises(KeyboardInterrupt):
+        load_archive(spark, archive(spark, sf01), wh, on_error="skip", run_id="r1", commit_every=10, on_commit=stop)
+    load_archive(spark, archive(spark, sf01), wh, on_error="skip")
+    before = {t: wh.read(t).count() for t in ("file_processed", "match_outcome", "innings", "players")}
+    report = load_archive(spark, archive(spark, sf01), wh, on_error="skip", run_id="r1", commit_every=10)
+    assert {t: wh.read(t).count() for t in before} == before
+    statuses = {r.member_ordinal: r.status for r in report.member_statuses().collect()}
+    planned = {r[0]: r[-1] for r in brute.simulate_load(sf01, stop=False)["statuses"]}
+    assert {o for o, status in statuses.items() if status == "loaded"} == {
+        o for o, status in planned.items() if status == "loaded" and o < 10 * (1 + report.committed_chunks[0])}
