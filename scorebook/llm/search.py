@@ -1,11 +1,12 @@
 """Exact BM25 search with an inverted index and block-max pruning.
 
 Statistics (document frequencies, number and mean length of documents) are
-counted over all documents. Each shard indexes its documents in blocks and
-keeps, for each term and block, the largest score that the term gives there.
-The sum of these maxima bounds every document of a block. The blocks with the
-highest bounds are scored first; then only blocks whose bound reaches the
-k-th best score so far can still matter, and the rest is skipped.
+counted over all documents. A shard's documents stream past its queries and
+are indexed a few megabytes at a time, in blocks. The index keeps, for each
+term and block, the largest score that the term gives there. The sum of these
+maxima bounds every document of a block. The blocks with the highest bounds
+are scored first; then only blocks whose bound reaches the k-th best score of
+the shard so far can still matter, and the rest is skipped.
 """
 
 from __future__ import annotations
@@ -15,16 +16,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.sharding import QUERY_BLOCK, search_shards
 from scorebook.llm.words import pieces, text_pieces, words_of
 from scorebook.plans.staging import stage
 
 K1, B = 1.2, 0.75
 DOCUMENT_BLOCK = 32
-SHARD_BYTES = 16 << 20
+INDEX_BYTES, QUERY_BYTES = 8 << 20, 64 << 20
 
 
 def terms(text: str) -> Column:
@@ -46,7 +46,7 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 class BlockMaxIndex:
-    """Documents of one shard. Similar lengths share a block, which makes the
+    """Some documents of a shard. Similar lengths share a block, which makes the
     bounds tighter."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, mean_length: float):
@@ -73,8 +73,9 @@ class BlockMaxIndex:
         self.terms, first = np.unique(term[begin], return_index=True)
         self.entries = np.append(first, len(begin))
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents, ties to the smaller id."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents that score ``least`` or
+        more, ties to the smaller id."""
         at = np.searchsorted(self.terms, terms)
         held = at < len(self.terms)
         held[held] = self.terms[at[held]] == terms[held]
@@ -83,20 +84,19 @@ class BlockMaxIndex:
         weights = np.repeat(weights, sizes)
         blocks = self.entry_block[entries]
         bounds = np.bincount(blocks, weights * self.maxima[entries], self.blocks) * (1 + 1e-9)
+        possible = (bounds > 0) & (bounds >= least)
+        if not possible.any():
+            return self.ids[:0], self.scores[:0]
         first = min(self.blocks, 1 + k // DOCUMENT_BLOCK + self.blocks // 50)
         chosen = np.zeros(self.blocks, dtype=bool)
         chosen[np.argpartition(-bounds, first - 1)[:first]] = True
         scores = self._scored(entries, weights, chosen[blocks])
-        if len(scores) > k and (least := np.partition(scores, len(scores) - k)[len(scores) - k]) > 0:
-            rest = ~chosen & (bounds >= least)
-        else:
-            rest = ~chosen & (bounds > 0)
+        if len(scores) > k:
+            least = max(least, np.partition(scores, len(scores) - k)[len(scores) - k])
+        rest = possible & ~chosen & (bounds >= least)
         if rest.any():
             scores = np.maximum(scores, self._scored(entries, weights, rest[blocks]))
-        found = np.flatnonzero(scores > 0)
-        if len(found) > k:
-            least = np.partition(scores[found], len(found) - k)[len(found) - k]
-            found = found[scores[found] >= least]
+        found = np.flatnonzero((scores > 0) & (scores >= least))
         found = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
         return self.ids[found], scores[found]
 
@@ -106,6 +106,52 @@ class BlockMaxIndex:
         return np.bincount(self.documents[postings], np.repeat(weights, sizes) * self.scores[postings], len(self.ids))
 
 
+class ShardSearch:
+    """The best documents so far for each query of a shard."""
+
+    def __init__(self, k: int, mean_length: float, index_bytes: int):
+        self.k, self.mean_length, self.index_bytes = k, mean_length, index_bytes
+        self.queries: list[tuple[int, np.ndarray, np.ndarray]] = []
+        self.found: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting: list[pa.RecordBatch] = []
+        self.waiting_bytes = 0
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        """Take in queries (rows with terms) or documents (rows with a text)."""
+        asked = rows.filter(rows.column("terms").is_valid())
+        for query_id, term, weight in zip(asked.column("doc_id").to_pylist(), asked.column("terms"), asked.column("weights")):
+            self.queries.append((query_id, term.values.to_numpy().view(np.uint64).copy(), weight.values.to_numpy().copy()))
+            self.found.append((np.array([], dtype=np.int64), np.array([])))
+        for piece in pieces(rows.filter(rows.column("text").is_valid())):
+            self.waiting.append(piece)
+            self.waiting_bytes += piece.column("text").nbytes
+            if self.waiting_bytes >= self.index_bytes:
+                self.search_waiting()
+
+    def search_waiting(self) -> None:
+        """Index the documents that wait and ask every query."""
+        if self.waiting and self.queries:
+            rows = pa.Table.from_batches(self.waiting).combine_chunks()
+            self.waiting = []
+            index = BlockMaxIndex(rows.column("doc_id").to_numpy(), rows.column("text").combine_chunks(), self.mean_length)
+            for number, (_, terms, weights) in enumerate(self.queries):
+                ids, scores = self.found[number]
+                near, score = index.best(terms, weights, self.k, scores[-1] if len(scores) == self.k else 0.0)
+                if len(near):
+                    ids, scores = np.concatenate([ids, near]), np.concatenate([scores, score])
+                    order = np.lexsort((ids, -scores))[:self.k]
+                    self.found[number] = ids[order], scores[order]
+        self.waiting, self.waiting_bytes = [], 0
+
+    def results(self) -> Iterator[pa.RecordBatch]:
+        self.search_waiting()
+        if self.queries:
+            ids, scores = map(np.concatenate, zip(*self.found))
+            query_ids = np.repeat([query_id for query_id, _, _ in self.queries], [len(own) for own, _ in self.found])
+            yield pa.RecordBatch.from_arrays([pa.array(query_ids, pa.int64()), pa.array(ids), pa.array(scores)],
+                                             ["query_id", "doc_id", "score"])
+
+
 def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers from each begin up to its end, and how many each gives."""
     sizes = end - begin
@@ -113,7 +159,8 @@ def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.arange(sizes.sum()) + np.repeat(begin - before, sizes), sizes
 
 
-def search_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def search_documents(documents: DataFrame, queries: DataFrame, k: int = 10,
+                     shards: int | None = None) -> DataFrame:
     """The ``k`` documents with the highest BM25 score for each query text.
 
     Both tables need ``doc_id`` and ``text``; other columns are ignored.
@@ -122,6 +169,10 @@ def search_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> D
     that is a document of the table finds itself too. Documents that share no
     term with a query are no result, so null and empty texts neither find nor
     are found; rows without id take no part. An empty table gives no results.
+
+    Each shard of the documents is one task for every ``QUERY_BYTES`` of query
+    texts. Its memory does not grow with the shard, so ``shards`` only sets
+    how many tasks share the work (default: one for each core).
     """
     clean = documents.where("doc_id is not null").select("doc_id", terms("text").alias("text"))
     asked = queries.where("doc_id is not null").select("doc_id", terms("text").alias("text"))
@@ -156,25 +207,35 @@ def search_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> D
     whole = statistics.where("term is null").first()
     n_documents, n_terms = (whole["documents"], whole["terms"]) if whole else (0, 0)
     mean_length = n_terms / max(n_documents, 1)
-    size = clean.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    query_bytes = asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rarity = F.log1p((n_documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     weighted = (asked.mapInArrow(query_terms, "doc_id bigint, term bigint, count bigint").join(statistics, "term")
                 .groupBy("doc_id").agg(F.sort_array(F.collect_list(
                     F.struct("term", (rarity * F.col("count")).alias("weight")))).alias("terms"))
-                .select("doc_id", "terms.term", "terms.weight"))
-
-    def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        none = np.array([], dtype=np.int64)
-        ids, found, scores = [none], [none], [none.astype(float)]
-        if rows.num_rows and queries.num_rows:
-            texts = rows.column("text").combine_chunks()
-            index = BlockMaxIndex(rows.column("doc_id").to_numpy(), texts, mean_length)
-            for query_id, term, weight in zip(queries.column("doc_id").to_numpy(), queries.column("term"),
-                                              queries.column("weight")):
-                near, score = index.best(term.values.to_numpy().view(np.uint64), weight.values.to_numpy(), k)
-                ids.append(np.full(len(near), query_id)), found.append(near), scores.append(score)
-        return pa.table({"query_id": np.concatenate(ids), "doc_id": np.concatenate(found),
-                         "score": np.concatenate(scores)})
-
-    return search_shards(clean, weighted, 1 + size // SHARD_BYTES, 1 + asked.count() // QUERY_BLOCK,
-                         "doc_id", search, "query_id bigint, doc_id bigint, score double", k)
+                .select("doc_id", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, shard = None, ShardSearch(k, mean_length, INDEX_BYTES)
+        for batch in batches:
+            parts = batch.column("part").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+            for first, last in zip(cuts, cuts[1:]):
+                if last > first and parts[first] != current:
+                    yield from shard.results()
+                    current, shard = parts[first], ShardSearch(k, mean_length, INDEX_BYTES)
+                shard.add(batch.slice(first, last - first))
+        yield from shard.results()
+
+    # A part is one shard of the documents and one block of the queries.
+    shards, blocks = shards or documents.sparkSession.sparkContext.defaultParallelism, 1 + query_bytes // QUERY_BYTES
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.lit(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    dealt = clean.where("text is not null").select((own(shards) * blocks).alias("start"), every(blocks).alias("part"), "doc_id", "text")
+    posed = weighted.select(own(blocks).alias("start"), every(shards).alias("part"), "doc_id", "terms", "weights")
+    rows = (dealt.withColumn("part", F.col("start") + F.col("part")).drop("start")
+            .unionByName(posed.withColumn("part", F.col("start") + F.col("part") * blocks).drop("start"), allowMissingColumns=True))
+    found = (rows.repartition("part").sortWithinPartitions("part", F.col("terms").isNull())
+             .mapInArrow(search, "query_id bigint, doc_id bigint, score double"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "doc_id", "score"))

@@ -15,15 +15,23 @@ from scorebook.llm.search import search_documents
 
 
 def test_bm25_equals_scoring_every_document(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_BYTES", 20_000)
-    monkeypatch.setattr(search, "DOCUMENT_BLOCK", 4)
+    monkeypatch.setattr(search, "INDEX_BYTES", 5_000)
+    monkeypatch.setattr(search, "QUERY_BYTES", 7_000)
     draw = random.Random(2)
     vocabulary = [f"Term{int(draw.paretovariate(0.7)) % 900}" for _ in range(5000)]
     texts = [" ".join(draw.choices(vocabulary, k=draw.randrange(1, 90))) + "." for _ in range(500)]
     texts += [texts[3], texts[3], None, "", "?!", "only here", "ONLY, here"]
     documents = spark.createDataFrame(list(enumerate(texts)) + [(None, "only")], "doc_id bigint, text string").repartition(4)
     found = defaultdict(list)
-    for r in search_documents(documents, documents.where("doc_id % 10 = 3 or doc_id > 499")).orderBy("rank").collect():
+    # Small batches, so that every shard is indexed in several parts.
+    records = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    try:
+        asked = documents.where("doc_id % 10 = 3 or doc_id > 499")
+        results = search_documents(documents, asked, shards=3).orderBy("rank").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", records)
+    for r in results:
         found[r.query_id].append((r.doc_id, r.score))
     words = [Counter(re.findall(r"[^\W_]+", (text or "").lower())) for text in texts]
     frequency = Counter(term for own in words for term in own)
