@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from scorebook.llm.columns import carried, with_carried
 from scorebook.llm.words import WORK_BYTES, by_pieces, text_bytes, text_pieces
+from scorebook.plans.staging import stage
 
 SAMPLE, FEWEST = 400, 5
 NGRAM, BUCKETS = 4, 1 << 16
@@ -86,7 +87,8 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         return pa.table({"language": table.column("language").slice(0, 1), "documents": [table.num_rows],
                          "counts": pa.array([counts], pa.list_(pa.int64()))})
 
-    found = (documents.select("doc_id", "text").join(chosen, "doc_id").groupBy("language")
+    # Spark knows the size of a written table, so texts needn't be exchanged.
+    found = (documents.select("doc_id", "text").join(stage(chosen, "language-sample"), "doc_id").groupBy("language")
              .applyInArrow(counted, "language string, documents bigint, counts array<bigint>")
              .where(F.col("documents") >= FEWEST).orderBy("language").collect())
     counts = np.array([row.counts for row in found], dtype=float).reshape(-1, BUCKETS) + 0.5
@@ -168,7 +170,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, declared: str
     best = F.array_position("evidence", F.array_max("evidence")) - 1
     counts = (judged(documents.select("text", hosts, evidence.alias("declared")), "text").where("evidence is not null")
               .groupBy("host").agg(F.array(*(F.sum((best == i).cast("double")) for i in range(len(languages)))).alias("counts")))
-    priors = host_priors(counts, len(languages))
+    priors = stage(host_priors(counts, len(languages)), "host-priors")
 
     fused = (judged(carried(documents, hosts, evidence.alias("declared")), "carried.text").join(priors, "host", "left")
              .withColumn("evidence", plus("evidence", "prior")).withColumn("top", F.array_max("evidence")))
