@@ -5,9 +5,9 @@ directories at planning time instead of reading every file. Deliveries take
 the year of their match (NULL when the match is missing) through a join on
 file number.
 
-Rows are spread over ``files_per_year`` hash buckets of file number within
-each year before writing, so a year holding a third of all rows is written
-by many tasks rather than one, and each task writes few files.
+Before writing, Spark rebalances the rows by year: it splits a year that holds
+much data over many tasks and lets one task write several small years, so the
+number of files follows the size of the data. Each file is sorted by file number.
 """
 
 from __future__ import annotations
@@ -20,22 +20,21 @@ from scorebook.session import new_scratch_dir
 from scorebook.sources.tables import deliveries, matches
 
 
-def _write_by_year(df: DataFrame, path: str, files_per_year: int) -> None:
-    bucket = F.pmod(F.xxhash64("file_number"), F.lit(files_per_year))
-    (df.repartition("match_year", bucket)
-     .sortWithinPartitions("file_number")
+def _write_by_year(df: DataFrame, path: str) -> None:
+    (df.hint("rebalance", F.col("match_year"))
+     .sortWithinPartitions("match_year", "file_number")
      .write.partitionBy("match_year").parquet(path))
 
 
 def partition_by_year(spark: SparkSession, match_table: DataFrame, innings: DataFrame,
-                      out_root: str, files_per_year: int = 16) -> DataFrame:
+                      out_root: str) -> DataFrame:
     """Write both tables below ``out_root`` with every row kept and a
     ``match_year`` partition; returns rows written per table and year."""
     m = match_table.withColumn("match_year", match_year("match_date"))
     years = m.select("file_number", "match_year").distinct()
     d = innings.join(years, "file_number", "left")
-    _write_by_year(m, f"{out_root}/match_outcome", files_per_year)
-    _write_by_year(d, f"{out_root}/innings", files_per_year)
+    _write_by_year(m, f"{out_root}/match_outcome")
+    _write_by_year(d, f"{out_root}/innings")
     counts = []
     for name in ("match_outcome", "innings"):
         written = spark.read.parquet(f"{out_root}/{name}")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+from collections import Counter
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from scorebook.operators.teams import team_win_records
@@ -61,6 +65,20 @@ def test_year_layout_keeps_rows_and_prunes(spark, sf01):
     assert a == b
 
 
+def test_year_layout_counts_and_sorted_files(spark, sf01):
+    out = new_scratch_dir(spark, "by-year-files")
+    counts = layout.partition_by_year(spark, matches(spark, sf01), deliveries(spark, sf01), out)
+    year_of = {r.file_number: r.match_date and r.match_date.year for r in matches(spark, sf01).collect()}
+    expected = Counter(("match_outcome", year) for year in year_of.values())
+    expected.update(("innings", year_of.get(r.file_number)) for r in deliveries(spark, sf01).select("file_number").collect())
+    assert {(r.table_name, r.match_year): r.row_count for r in counts.collect()} == expected
+    files = glob.glob(f"{out.removeprefix('file://')}/innings/*/*.parquet")
+    assert files
+    for path in files:
+        numbers = pq.ParquetFile(path).read(["file_number"]).column(0).to_pylist()
+        assert numbers == sorted(numbers)
+
+
 def test_single_year_report_on_year_layout(spark, sf01):
     from scorebook.operators import batting
     out = new_scratch_dir(spark, "by-year-report")
