@@ -7,7 +7,7 @@
     python -m scorebook revise  --warehouse W --zip FILE | --tables DIR
     python -m scorebook compact --warehouse W
     python -m scorebook stream  --warehouse W --landing DIR --checkpoint DIR [--once]
-    python -m scorebook report  --warehouse W --name team_win_records --out OUT
+    python -m scorebook report  --warehouse W --name team_win_records --out OUT [--year Y] [--fraction F]
 
 Run it with ``spark-submit -m``-style launchers or plain ``python`` (local
 mode). Folders must be reachable by every executor; staging goes below
@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from scorebook.operators import approximate, batting, quality, teams
+from scorebook.operators import approximate, batting, quality, streaks, teams
 from scorebook.plans.load import ArchiveLoadError, load_archive
 from scorebook.plans.revisions import apply_revisions
 from scorebook.session import build_session
@@ -29,7 +29,7 @@ from scorebook.streaming.streams import start_member_load
 from scorebook.sources.tables import archive
 from scorebook.sources.warehouse import Warehouse
 
-REPORT_MODULES = [teams, batting, quality, approximate]
+REPORT_MODULES = [teams, batting, quality, approximate, streaks]
 
 
 def _report(name: str):
@@ -57,6 +57,8 @@ def main(argv=None) -> int:
     parser.add_argument("--commit-every", type=int, help="member ordinals per commit")
     parser.add_argument("--name", help="report name, such as team_win_records")
     parser.add_argument("--out", help="output folder for a report")
+    parser.add_argument("--year", type=int, help="year of a single-year report")
+    parser.add_argument("--fraction", type=float, help="share of batters that a top report keeps, such as 0.05")
     parser.add_argument("--master", help="Spark master, such as local[8]")
     parser.add_argument("--landing", help="folder where archive member files (Parquet) land")
     parser.add_argument("--checkpoint", help="stream checkpoint folder")
@@ -98,7 +100,10 @@ def main(argv=None) -> int:
                   "players": wh.read("players"), "ledger": wh.read("file_processed")}
         inputs["tables"] = {"file_processed": inputs["ledger"], "match_outcome": inputs["matches"],
                             "players": inputs["players"]}
-        result = fn(*[inputs[p] for p in params if p in inputs])
+        options = {name: value for name, value in (("year", args.year), ("fraction", args.fraction)) if value is not None}
+        if unknown := options.keys() - params:
+            raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+        result = fn(*[inputs[p] for p in params if p in inputs], **options)
         if args.out:
             result.write.parquet(args.out)
         else:

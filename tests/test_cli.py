@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from scorebook.__main__ import main
 from scorebook.session import new_scratch_dir
 from scorebook.sources.warehouse import Warehouse
@@ -16,7 +18,15 @@ def test_attach_load_compact_report(spark, sf001):
     assert main(["compact", "--warehouse", wh_dir]) == 0
     assert main(["report", "--warehouse", wh_dir, "--name", "team_win_records", "--out", out]) == 0
     assert main(["report", "--warehouse", wh_dir, "--name", "check_table_keys"]) == 0
+    assert main(["report", "--warehouse", wh_dir, "--name", "longest_winning_streaks"]) == 0
     wh = Warehouse(spark, wh_dir)
+    year = wh.read("match_outcome").selectExpr("min(year(match_date))").first()[0]
+    chosen = new_scratch_dir(spark, "cli-year")
+    assert main(["report", "--warehouse", wh_dir, "--name", "top_strike_rate_batters", "--out", chosen,
+                 "--year", str(year), "--fraction", "1"]) == 0
+    assert {r.match_year for r in spark.read.parquet(chosen).collect()} == {year}
+    with pytest.raises(SystemExit):
+        main(["report", "--warehouse", wh_dir, "--name", "team_win_records", "--year", str(year)])
     assert spark.read.parquet(out).count() > 0
     assert wh.read("match_outcome").select("file_number").distinct().count() == \
         wh.read("match_outcome").count()
