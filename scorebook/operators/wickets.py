@@ -23,7 +23,7 @@ BOWLER_CREDITED_KINDS = ["bowled", "caught", "caught and bowled", "lbw", "stumpe
 NOT_LEGAL_BALL_EXTRAS = ["wides", "noballs"]
 
 DELIVERY_DETAILS = ("innings ARRAY<STRUCT<overs: ARRAY<STRUCT<deliveries: ARRAY<STRUCT<"
-                    "bowler: STRING, extras: MAP<STRING, BIGINT>, "
+                    "bowler: STRING, extras: MAP<STRING, STRING>, "
                     "wickets: ARRAY<STRUCT<player_out: STRING, kind: STRING>>>>>>>>")
 
 

@@ -17,6 +17,7 @@ from scorebook.sources.documents import list_members, parse_members
 from scorebook.sources.schemas import ARCHIVE_MEMBERS, MATCH_OUTCOME, INNINGS
 from scorebook.sources.warehouse import Warehouse
 from scorebook.operators import documents as docs
+from scorebook.operators.wickets import bowler_wicket_figures, delivery_detail_rows
 
 STAMP = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
 
@@ -142,3 +143,12 @@ def test_namesakes_merge_in_batting(spark):
          for fn in (1, 2)], INNINGS)
     rows = batting.batter_year_totals(m, inn).collect()
     assert [(r.batter, r.delivery_cnt, r.total_batter_runs) for r in rows] == [("Same Name", 2, 2)]
+
+
+def test_wide_given_as_text_is_no_legal_ball(spark):
+    legal = {"batter": "A One", "bowler": "B One", "non_striker": "A Two", "runs": {"batter": 0, "extras": 0, "total": 0}}
+    wide = {**legal, "extras": {"wides": "1"}}
+    innings = [{"team": "Alpha", "overs": [{"over": 0, "deliveries": [legal, wide]}]}]
+    rows = delivery_detail_rows(archive_of(spark, [("1.json", doc(innings=innings))]))
+    figures = bowler_wicket_figures(rows).first()
+    assert (figures.deliveries, figures.legal_balls) == (2, 1)
