@@ -20,11 +20,15 @@ _BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cent
            "select", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 _BOILERPLATE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
 _BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
-# Words in class and id names that mark parts around an article.
-_BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[-_ ])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*"
-    r"|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar"
-    r"|widget)(?:$|[-_ ])", re.I)
+# Class and id names of parts around an article. Compound names count if each of their words names such a part, its
+# place or its form: comments-area and site-footer do, but has-sidebar and comments-open tell about something else.
+_PART = (r"(?:ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal"
+         r"|nav[a-z0-9]*|newsletter|notices?|pagination|popup|promo[a-z0-9]*|related|share|sharing|sidebar|social"
+         r"|sponsor[a-z0-9]*|subscribe|toolbar|widgets?)")
+_PLACE = (r"(?:site|page|post|entry|article|main|global|primary|secondary|top|bottom|area|articles|bar|block|box|buttons?"
+          r"|container|form|icons?|items?|links?|list|posts|section|slot|stories|unit|wrap|wrapper|\d+)")
+_BOILERPLATE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[-_]+)*{_PART}(?:[-_]+(?:{_PART}|{_PLACE}))*(?!\S)", re.I)
+_UNNAMED = {"html", "body", "article", "main"}
 # An element of these ends where a sibling of the listed kinds begins.
 _ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                 "th": {"td", "th", "tr"}, "option": {"option"}, "p": _BLOCKS - {"caption", "option", "legend", "summary"}}
@@ -42,7 +46,7 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "role" and value.lower() in _BOILERPLATE_ROLES:
             return True
-        if name in ("class", "id") and tag not in ("html", "body") and _BOILERPLATE_NAMES.search(value):
+        if name in ("class", "id") and tag not in _UNNAMED and _BOILERPLATE_NAMES.search(value):
             return True
     return False
 

@@ -40,6 +40,17 @@ def test_blocks_and_their_parts():
     assert blocks_of(None) == blocks_of("") == blocks_of("<script>never closed") == []
 
 
+def test_class_names_of_articles_and_of_parts_around_them():
+    for name in ("post has-sidebar", "post comments-open", "hentry tag-social", "sidebar"):
+        for tag in ("article", "main"):
+            assert blocks_of(f'<{tag} class="{name}" id="{name}"><p>Story</{tag}>') == [("Story", ARTICLE)]
+    for name in ("has-sidebar", "content-sidebar-wrap", "comments-open wide", "x-widget-container", "no_ads"):
+        assert blocks_of(f'<div class="{name}"><article>Story</article></div>') == [("Story", ARTICLE)]
+    for name in ("ad", "wide sidebar", "comments-area", "site-footer", "post__share", "social-links", "cookie_notice", "ad-300"):
+        assert blocks_of(f'<article>Story<div class="{name}">Other</div></article>') == [
+            ("Story", ARTICLE), ("Other", BOILERPLATE)]
+
+
 def test_template_lines_go_and_articles_stay(spark):
     page = lambda *lines: "".join(f"<div>{line}</div>" for line in lines)
     rows = [(i, f"http://plain.org/post/{i}", page("Plain site", f"Story {i}", f"Body {i}", "All rights"), "old", "own")
