@@ -8,7 +8,7 @@ from html import unescape
 ARTICLE, OPEN, BOILERPLATE = "article", "open", "boilerplate"
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-_NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
 _SPACE = re.compile(r"\s+")
 
 # Elements without text for readers, up to their end tag.
@@ -38,9 +38,7 @@ _KEEPS_OPEN = {"ul", "ol", "dl", "table", "select", "article", "main", "body"}
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _BOILERPLATE_TAGS or tag == "header" and not in_article:
         return True
-    if "=" not in attributes and "hidden" not in attributes:
-        return False
-    for name, *values in _NAMES.findall(attributes):
+    for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True

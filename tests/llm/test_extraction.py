@@ -51,6 +51,15 @@ def test_class_names_of_articles_and_of_parts_around_them():
             ("Story", ARTICLE), ("Other", BOILERPLATE)]
 
 
+def test_only_attributes_hide_text_and_not_words_in_their_values():
+    shown = ('style="overflow:hidden"', 'title="a hidden gem"', "title='class=ad'", "data-role=banner", "data-hidden",
+             "href=/a/hidden/b", "onclick=show('hidden')", 'title = "hidden" lang=en', 'alt="" title="x > hidden"')
+    for attributes in shown:
+        assert blocks_of(f"<article><div {attributes}>Story</div></article>") == [("Story", ARTICLE)]
+    for attributes in ("hidden", "HIDDEN", 'hidden=""', 'title="x"hidden', "id=a hidden/", 'aria-hidden="true"', "ROLE=banner"):
+        assert blocks_of(f"<article><div {attributes}>Other</div></article>") == [("Other", BOILERPLATE)]
+
+
 def test_template_lines_go_and_articles_stay(spark):
     page = lambda *lines: "".join(f"<div>{line}</div>" for line in lines)
     rows = [(i, f"http://plain.org/post/{i}", page("Plain site", f"Story {i}", f"Body {i}", "All rights"), "old", "own")
