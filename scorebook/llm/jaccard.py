@@ -179,7 +179,11 @@ def join_similar_documents(documents: DataFrame, threshold: float = 0.8, length:
         "component", "content", "copies", "text", F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"), (F.col("block") > F.col("other")).cast("int").alias("side"))
 
-    def linked(table: pa.Table) -> pa.Table:
+    def linked(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, low, high = (part.as_py() for part in key)
+        if low != high and len(table.column("side").unique()) == 1:
+            # The other block is empty, and this one is compared with itself elsewhere.
+            table = table.slice(0, 0)
         _, kept = np.unique(table.column("content").to_numpy(), return_index=True)
         table = table.take(pa.array(kept)).combine_chunks()
         content, copies = table.column("content").to_numpy(), table.column("copies").to_numpy()

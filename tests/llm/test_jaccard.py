@@ -50,6 +50,14 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert found == {i: (classes[i], links[i]) for i in range(len(texts))}
 
 
+def test_blocks_without_texts_add_no_links(spark, monkeypatch):
+    # Each pair of near copies gets a few blocks, and often both texts are in the same one.
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 600)
+    texts = [" ".join(f"w{pair}x{i}" for i in range(100)) + end for pair in range(20) for end in ("", " more")]
+    found = join_similar_documents(spark.createDataFrame([(i, text, "", "") for i, text in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i in range(40)}
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = "a text of more than five words that repeats"
     rows = [(None, text, None, None), (3, text, None, None), (3, text, None, None), (None, None, None, None)]
