@@ -21,8 +21,12 @@ from scorebook.sources.tables import table_path
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents without an identifiable language; ``lang`` becomes the
-    identified one."""
-    identified = identify_languages(documents, fit_languages(documents)).where("language is not null")
+    identified one. If no document declares a language, there is nothing to
+    learn from: all texts with letters stay, as they are."""
+    model = fit_languages(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]"))
+    identified = identify_languages(documents, model).where("language is not null")
     return identified.withColumn("lang", F.col("language")).select(documents.columns)
 
 

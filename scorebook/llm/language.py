@@ -27,7 +27,7 @@ from scorebook.llm.columns import carried, with_carried
 from scorebook.llm.words import WORK_BYTES, by_pieces, text_bytes, text_pieces
 from scorebook.plans.staging import stage
 
-SAMPLE, FEWEST = 400, 5
+SAMPLE = 400
 NGRAM, BUCKETS = 4, 1 << 16
 DECLARED_RIGHT = 0.9
 SMOOTHING = 10.0
@@ -69,7 +69,7 @@ def declared_language(column: str) -> Column:
 
 
 def fit_languages(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit a model for each language that ``FEWEST`` documents declare.
+    """Fit a model for each language that any document declares.
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang``. At most ``sample``
     documents of each language count, chosen by a hash of their id.
@@ -84,13 +84,12 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         for chunk in table.column("text").chunks:
             for piece in text_pieces(chunk, WORK_BYTES):
                 counts += np.bincount(_ngrams(piece)[0], minlength=BUCKETS)
-        return pa.table({"language": table.column("language").slice(0, 1), "documents": [table.num_rows],
-                         "counts": pa.array([counts], pa.list_(pa.int64()))})
+        return pa.table({"language": table.column("language").slice(0, 1), "counts": pa.array([counts], pa.list_(pa.int64()))})
 
     # Spark knows the size of a written table, so texts needn't be exchanged.
     found = (documents.select("doc_id", "text").join(stage(chosen, "language-sample"), "doc_id").groupBy("language")
-             .applyInArrow(counted, "language string, documents bigint, counts array<bigint>")
-             .where(F.col("documents") >= FEWEST).orderBy("language").collect())
+             .applyInArrow(counted, "language string, counts array<bigint>")
+             .orderBy("language").collect())
     counts = np.array([row.counts for row in found], dtype=float).reshape(-1, BUCKETS) + 0.5
     return LanguageModel([row.language for row in found], np.log(counts / counts.sum(axis=1, keepdims=True)))
 

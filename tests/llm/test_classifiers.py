@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from scorebook.llm.language import fit_languages, identify_languages
 from scorebook.llm.quality import fit_quality, quality_score
 
@@ -54,6 +55,27 @@ def test_languages_without_documents(spark, documents):
     assert unknown.where("language is null").count() == 300
 
 
+def test_languages_of_few_documents(spark, documents):
+    rare = "och det att som inte med för den på är av till han var ett"
+    few = spark.createDataFrame([(1000, rare, "sv", "www.site.se", "sv")], documents.drop("language").schema)
+    table = documents.drop("language").union(few)
+    model = fit_languages(table)
+    assert model.languages == ["de", "en", "fr", "sv"]
+    assert identify_languages(table, model).where("language <=> truth").count() == 301
+
+
+def test_small_or_undeclared_tables_keep_their_texts(spark):
+    rows = [(1, WORDS["en"], "en", None), (2, WORDS["de"], "de", None), (3, "12 !?", "en", None), (4, None, "de", None),
+            (5, "où", "fr", None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = keep_known_languages(spark, table, "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 5: "fr"}
+    undeclared = table.withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, undeclared, "")
+    assert kept.columns == table.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: None, 2: None, 5: None}
+
+
 def test_quality_of_unseen_texts(spark):
     draw, rows = random.Random(8), []
     for i in range(600):
