@@ -7,7 +7,6 @@ from scorebook.functions.columns import (
     is_json_member,
     iso_date,
     match_year,
-    null_safe_equal,
     outcome_margin,
     runs_per_six,
     strike_rate,
@@ -22,7 +21,6 @@ __all__ = [
     "is_json_member",
     "iso_date",
     "match_year",
-    "null_safe_equal",
     "outcome_margin",
     "runs_per_six",
     "strike_rate",

@@ -86,15 +86,6 @@ def runs_per_six(runs: ColumnOrName = "runs_conceded",
     return _col(runs).cast("double") * F.lit(6.0) / _col(balls)
 
 
-def null_safe_equal(left, right, columns: list[str]) -> Column:
-    """Join condition that treats NULL as equal to NULL on ``columns``."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def utc_day(ts: ColumnOrName) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -39,17 +39,6 @@ def duplicate_members(members: DataFrame) -> DataFrame:
             .select("member_ordinal", "member_name", "file_number", "first_member_ordinal"))
 
 
-def processed_file_decisions(members: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per valid member: may its ledger row be written? Not when the file
-    number is in the ledger or an earlier valid member carries it."""
-    valid = members.where(F.col("reason").isNull()).select("member_ordinal", "file_number")
-    joined = (valid.join(first_valid_ordinals(members), "file_number", "left")
-              .join(known_file_numbers(ledger), "file_number", "left"))
-    accepted = (F.col("known").isNull()
-                & (F.col("member_ordinal") == F.col("first_member_ordinal")))
-    return joined.select("member_ordinal", "file_number", accepted.alias("accepted"))
-
-
 def skip_bad_statuses(members: DataFrame, ledger: DataFrame) -> DataFrame:
     """Status of every JSON member when bad members are skipped:
     ``invalid`` (fails a document check), ``duplicate`` (file number known to

@@ -2,8 +2,7 @@
 from the archive's documents.
 
 Each report takes one match per file number (its first valid member, as the
-load keeps it); the extra fields are parsed from the same text in the same
-pass as the rest of the document.
+load keeps it).
 
 * Toss results per year, gender and the toss winner's decision: does
   winning the toss win the match?
@@ -21,13 +20,10 @@ from scorebook.operators.loading import first_valid_ordinals
 from scorebook.operators.teams import win_records
 from scorebook.sources.documents import parse_members
 
-EXTRA_FIELDS = "info STRUCT<toss: STRUCT<winner: STRING, decision: STRING>, venue: STRING>"
-
-
 def match_fact_rows(archive: DataFrame) -> DataFrame:
     """Per JSON member, in one parse: keys, rejection reason, first date,
     gender, first two teams, winner, the toss and the venue."""
-    parsed = parse_members(archive, {"extra": EXTRA_FIELDS})
+    parsed = parse_members(archive, details=True)
     info = F.col("doc.info")
     return parsed.select(
         "member_ordinal", "file_number", "reason",
@@ -36,8 +32,8 @@ def match_fact_rows(archive: DataFrame) -> DataFrame:
         F.get(info["teams"], 0).alias("team_1"),
         F.get(info["teams"], 1).alias("team_2"),
         info["outcome"]["winner"].alias("winner"),
-        F.col("extra.info.toss").alias("toss"),
-        F.col("extra.info.venue").alias("venue"))
+        info["toss"].alias("toss"),
+        info["venue"].alias("venue"))
 
 
 def first_members(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ no-ball, and the wickets list names who was out and how.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import first_match_date, match_year
@@ -22,29 +22,29 @@ BOWLER_CREDITED_KINDS = ["bowled", "caught", "caught and bowled", "lbw", "stumpe
 # Extras that do not count as a legal ball bowled.
 NOT_LEGAL_BALL_EXTRAS = ["wides", "noballs"]
 
-DELIVERY_DETAILS = ("innings ARRAY<STRUCT<overs: ARRAY<STRUCT<deliveries: ARRAY<STRUCT<"
-                    "bowler: STRING, extras: MAP<STRING, STRING>, "
-                    "wickets: ARRAY<STRUCT<player_out: STRING, kind: STRING>>>>>>>>")
+
+def is_legal(ball: Column) -> Column:
+    """Whether a delivery of a document is neither a wide nor a no-ball."""
+    kinds = F.coalesce(F.map_keys(ball["extras"]), F.array().cast("array<string>"))
+    return ~F.arrays_overlap(kinds, F.lit(NOT_LEGAL_BALL_EXTRAS))
 
 
 def delivery_detail_rows(archive: DataFrame) -> DataFrame:
     """Per JSON member, in one parse: keys, rejection reason, first date,
     gender and, per delivery, the bowler, whether the ball was legal, and
     the wickets credited to the bowler and in all."""
-    parsed = parse_members(archive, {"details": DELIVERY_DETAILS})
+    parsed = parse_members(archive, details=True)
     flat = F.flatten(F.transform(
-        "details.innings",
+        "doc.innings",
         lambda inn: F.flatten(F.transform(
             inn["overs"],
             lambda ov: F.transform(
                 ov["deliveries"],
                 lambda d: F.struct(
                     d["bowler"].alias("bowler"),
-                    (~F.exists(F.coalesce(F.map_keys(d["extras"]), F.array().cast("array<string>")),
-                               lambda k: k.isin(NOT_LEGAL_BALL_EXTRAS))).alias("legal"),
-                    F.size(F.filter(F.coalesce(d["wickets"], F.array().cast(
-                        "array<struct<player_out:string,kind:string>>")),
-                        lambda w: w["kind"].isin(BOWLER_CREDITED_KINDS))).alias("credited"),
+                    is_legal(d).alias("legal"),
+                    F.coalesce(F.size(F.filter(d["wickets"], lambda w: w["kind"].isin(BOWLER_CREDITED_KINDS))),
+                               F.lit(0)).alias("credited"),
                     F.coalesce(F.size(d["wickets"]), F.lit(0)).alias("dismissals")))))))
     return parsed.select(
         "member_ordinal", "file_number", "reason",

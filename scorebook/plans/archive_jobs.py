@@ -90,9 +90,3 @@ def venue_win_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def pending_revisions(spark: SparkSession, tables: str) -> DataFrame:
     return loading.pending_revisions(docs.file_metadata(_valid(spark, tables)), ledger(spark, tables))
-
-
-def processed_file_decisions(spark: SparkSession, tables: str) -> DataFrame:
-    """Accept or refuse each valid document's ledger row (decision only; the
-    warehouse load appends the accepted rows)."""
-    return loading.processed_file_decisions(_member_checks(spark, tables), ledger(spark, tables))

@@ -230,7 +230,6 @@ def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
     for chunk in sorted(c for c, part in stats.items() if part.loaded):
         if chunk in done:
             continue
-        in_chunk = statuses.where(F.col("chunk") == chunk)
         loaded = _loaded_documents(staged, statuses, stats, chunk)
         # Chunks are contiguous ordinal ranges, so a range selects a chunk's rows.
         lo, hi = stats[chunk].lo, stats[chunk].hi
@@ -244,8 +243,6 @@ def load_archive(spark: SparkSession, archive: DataFrame, warehouse: Warehouse,
             "players": complete_rows(
                 new_players.where(F.col("member_ordinal").between(lo, hi)),
                 schema("players"), load_time),
-            "_status": in_chunk.select(F.lit(run.run_id).alias("run_id"),
-                                       "member_ordinal", "file_number", "status"),
             # The ledger row is what makes a member count as loaded.
             "file_processed": complete_rows(docs.file_metadata(loaded), schema("file_processed"),
                                             load_time),

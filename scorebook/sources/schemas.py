@@ -101,55 +101,46 @@ ARCHIVE_MEMBERS = T.StructType([
 
 CORRUPT_RECORD = "_corrupt_record"
 
-# Read schema of one match document. Only fields a job reads are declared;
-# every other field is ignored by the parser. Team rosters, the registry and
-# the margin are JSON objects whose keys are data, so they are maps, which
-# keep document order.
-DOCUMENT = T.StructType([
-    T.StructField("meta", T.StructType([
-        T.StructField("data_version", T.StringType()),
-        T.StructField("created", T.StringType()),
-        T.StructField("revision", T.LongType()),
-    ])),
-    T.StructField("info", T.StructType([
-        T.StructField("match_type", T.StringType()),
-        T.StructField("match_type_number", T.LongType()),
-        T.StructField("season", T.StringType()),
-        T.StructField("gender", T.StringType()),
-        T.StructField("dates", T.ArrayType(T.StringType())),
-        T.StructField("teams", T.ArrayType(T.StringType())),
-        T.StructField("outcome", T.StructType([
-            T.StructField("winner", T.StringType()),
-            T.StructField("by", T.MapType(T.StringType(), T.LongType())),
-        ])),
-        T.StructField("players", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-        T.StructField("registry", T.StructType([
-            T.StructField("people", T.MapType(T.StringType(), T.StringType())),
-        ])),
-    ])),
-    T.StructField("innings", T.ArrayType(T.StructType([
-        T.StructField("team", T.StringType()),
-        T.StructField("overs", T.ArrayType(T.StructType([
-            T.StructField("over", T.LongType()),
-            T.StructField("deliveries", T.ArrayType(T.StructType([
-                T.StructField("batter", T.StringType()),
-                T.StructField("bowler", T.StringType()),
-                T.StructField("non_striker", T.StringType()),
-                T.StructField("runs", T.StructType([
-                    T.StructField("batter", T.LongType()),
-                    T.StructField("extras", T.LongType()),
-                    T.StructField("total", T.LongType()),
-                ])),
-            ]))),
-        ]))),
-    ]))),
-])
-
-DOCUMENT_WITH_CORRUPT = T.StructType(
-    DOCUMENT.fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
-
 
-def ddl_rows(name: str) -> list[tuple[str, str, int, str]]:
-    """(table, column, 1-based position, lower-case Spark type) per column."""
-    return [(name, f.name, i + 1, f.dataType.simpleString().lower())
-            for i, f in enumerate(TABLES[name].fields)]
+def document_schema(details: bool = False) -> T.StructType:
+    """Read schema of one match document.
+
+    Only fields a job reads are declared; every other field is ignored by the
+    parser. Objects whose keys are data (team rosters, the registry, margins,
+    extras) are maps, which keep document order. ``details`` adds the fields
+    that the stored tables do not keep or leave empty: toss, venue, extras and
+    wickets.
+    """
+    text, whole = "string", "bigint"
+    match, ball = {}, {}
+    if details:
+        match = {"toss": {"winner": text, "decision": text}, "venue": text}
+        ball = {"extras": T.MapType(T.StringType(), T.LongType()),
+                "wickets": [{"player_out": text, "kind": text, "fielders": [{"name": text}]}]}
+    return _type_of({
+        "meta": {"data_version": text, "created": text, "revision": whole},
+        "info": {
+            "match_type": text, "match_type_number": whole, "season": text, "gender": text,
+            "dates": [text], "teams": [text],
+            "outcome": {"winner": text, "by": T.MapType(T.StringType(), T.LongType())},
+            "players": T.MapType(T.StringType(), T.ArrayType(T.StringType())),
+            "registry": {"people": T.MapType(T.StringType(), T.StringType())},
+            **match},
+        "innings": [{
+            "team": text,
+            "overs": [{
+                "over": whole,
+                "deliveries": [{
+                    "batter": text, "bowler": text, "non_striker": text,
+                    "runs": {"batter": whole, "extras": whole, "total": whole},
+                    **ball}]}]}],
+    })
+
+
+def _type_of(shape) -> T.DataType:
+    """Dictionaries become structs, one-element lists arrays."""
+    if isinstance(shape, dict):
+        return T.StructType([T.StructField(name, _type_of(field)) for name, field in shape.items()])
+    if isinstance(shape, list):
+        return T.ArrayType(_type_of(shape[0]))
+    return shape if isinstance(shape, T.DataType) else {"string": T.StringType(), "bigint": T.LongType()}[shape]

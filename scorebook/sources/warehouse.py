@@ -18,7 +18,6 @@ Layout::
     <root>/_tables/<table>.json           table created, with its schema
     <root>/<table>/load_id=<id>/*.parquet rows of one load
     <root>/_replaced/load_id=<id>/        file numbers a load revised
-    <root>/_status/load_id=<id>/          member statuses an archive load decided
     <root>/_commits/<id>.json             commit record, written last
 
 Stored tables elsewhere can be attached in place: the commit record then
@@ -43,14 +42,8 @@ from scorebook.sources.tables import read_table, table_path
 LOAD_ID = "load_id"
 
 # Helper datasets kept beside the tables, with their schemas.
-STATUS = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("member_ordinal", T.LongType()),
-    T.StructField("file_number", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
 REPLACED = T.StructType([T.StructField("file_number", T.LongType())])
-_HELPERS = {"_status": STATUS, "_replaced": REPLACED}
+_HELPERS = {"_replaced": REPLACED}
 
 # Filesystems where a rename is a copy, and a single object write is atomic.
 _OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "abfs", "abfss", "wasb", "wasbs", "oss", "cos"}
@@ -169,8 +162,7 @@ class Warehouse:
     def write_load(self, frames: dict[str, DataFrame], load_id: str | None = None,
                    **info) -> dict:
         """Write one load: every frame under its table's ``load_id`` partition,
-        then the commit record. Frames may be helper datasets (``_status``,
-        ``_replaced``). Empty frames write nothing."""
+        then the commit record. Frames may be helper datasets (``_replaced``). Empty frames write nothing."""
         load_id = load_id or new_load_id()
 
         def write(name: str, df: DataFrame) -> str | None:
