@@ -90,6 +90,15 @@ def newest_revisions(pending: DataFrame) -> DataFrame:
                  .alias("member_ordinal")))
 
 
+def members_of_stored_revisions(valid_metadata: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per file in the ledger, the first valid member with the revision that
+    is stored (NULL equals NULL): file_number and member_ordinal."""
+    stored = ledger.select("file_number", F.col("revision").alias("stored_revision")).distinct()
+    return (valid_metadata.join(stored, "file_number")
+            .where(F.col("revision").eqNullSafe(F.col("stored_revision")))
+            .groupBy("file_number").agg(F.min("member_ordinal").alias("member_ordinal")))
+
+
 def new_players_first_wins(candidates: DataFrame, players: DataFrame) -> DataFrame:
     """Players to add: per id not yet stored, the first candidate in archive
     then document order. Candidates with a NULL id never conflict and are

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import documents as docs
-from scorebook.operators import loading, toss, wickets
+from scorebook.operators import audit, careers, loading, toss, wickets
+from scorebook.operators.balls import ball_rows
 from scorebook.plans.staging import stage
 from scorebook.sources.documents import list_members, parse_members, rejected_members, valid_members
-from scorebook.sources.tables import archive, ledger
+from scorebook.sources.tables import archive, deliveries, ledger, matches
 
 
 def _valid(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,3 +91,36 @@ def venue_win_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def pending_revisions(spark: SparkSession, tables: str) -> DataFrame:
     return loading.pending_revisions(docs.file_metadata(_valid(spark, tables)), ledger(spark, tables))
+
+
+def first_documents(members: DataFrame) -> DataFrame:
+    """Valid documents with all details, one per file number (its first
+    member). Parsed once and staged; members that repeat a file number are
+    few, so they are taken out instead of looking up the ones that stay."""
+    documents = stage(valid_members(parse_members(members, details=True)), "documents")
+    repeats = loading.duplicate_members(documents).select("member_ordinal")
+    return documents.join(repeats, "member_ordinal", "left_anti")
+
+
+def match_scorecards(spark: SparkSession, tables: str) -> DataFrame:
+    """The batting card of every innings in the archive."""
+    return careers.scorecards(ball_rows(first_documents(archive(spark, tables))))
+
+
+def player_career_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Batting and bowling careers per person, namesakes apart."""
+    return careers.career_records(ball_rows(first_documents(archive(spark, tables))))
+
+
+def player_team_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each player's spells with their teams over time."""
+    return careers.team_history(first_documents(archive(spark, tables)))
+
+
+def audit_stored_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """What the stored tables lack or hold beyond the archive's documents of
+    the same revision."""
+    documents = stage(_valid(spark, tables), "documents")
+    chosen = loading.members_of_stored_revisions(docs.file_metadata(documents), ledger(spark, tables))
+    documents = documents.join(chosen, ["file_number", "member_ordinal"], "left_semi")
+    return audit.audit_matches(documents, matches(spark, tables), deliveries(spark, tables))

@@ -1,5 +1,5 @@
 """Report jobs: each reads the stored tables from a tables folder and
-returns the report as a DataFrame (nothing is collected)."""
+returns the report as a DataFrame."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from scorebook.operators.approximate import (
     approx_strike_rate_quantiles as _approx_quantiles,
     approx_top_strike_rate_batters as _approx_top,
 )
+from scorebook.operators.links import player_links
+from scorebook.plans.staging import stage
 from scorebook.sources.tables import deliveries, ledger, matches, players
 
 
@@ -172,3 +174,9 @@ def check_table_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def namesake_players(spark: SparkSession, tables: str) -> DataFrame:
     return quality.namesake_players(players(spark, tables))
+
+
+def link_stored_players(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the links between names in stored deliveries and player ids as a
+    table below the checkpoint folder, and return it."""
+    return stage(player_links(matches(spark, tables), deliveries(spark, tables), players(spark, tables)), "player-links")

@@ -31,8 +31,10 @@ def _audit_of(rows: DataFrame) -> DataFrame:
         F.min("create_dt_tm").alias("_created"), F.max("updt_cnt").alias("_count"))
 
 
-def _replace_audit(new_rows: DataFrame, old: DataFrame, now: datetime.datetime,
-                   columns: list[str]) -> DataFrame:
+def replace_audit(new_rows: DataFrame, old: DataFrame, now: datetime.datetime,
+                  columns: list[str]) -> DataFrame:
+    """``new_rows`` with the audit columns of replaced rows: the file's
+    creation time, an update count one higher, and ``now`` as update time."""
     ts = F.lit(now).cast("timestamp")
     joined = new_rows.join(_audit_of(old), "file_number", "left")
     return joined.select(
@@ -69,14 +71,14 @@ def apply_revisions(spark: SparkSession, archive: DataFrame, warehouse: Warehous
         return warehouse.read(table).join(files, "file_number", "left_semi")
 
     meta = docs.file_metadata(revised).drop("member_ordinal")
-    ledger_rows = _replace_audit(meta, old_rows("file_processed"), now,
+    ledger_rows = replace_audit(meta, old_rows("file_processed"), now,
                                  ["file_number", "data_version", "created", "revision"]
                                  ).withColumn("file_full_name", F.lit(None).cast("string"))
-    match_rows = _replace_audit(docs.match_rows(revised).drop("member_ordinal"),
+    match_rows = replace_audit(docs.match_rows(revised).drop("member_ordinal"),
                                 old_rows("match_outcome"), now, MATCH_DATA_COLUMNS)
     delivery_cols = ["file_number", "team", "over", "delivery", "batter", "bowler",
                      "non_striker", "batter_runs", "extras_runs", "total_runs"]
-    delivery_rows = _replace_audit(docs.delivery_rows(revised).drop("member_ordinal"),
+    delivery_rows = replace_audit(docs.delivery_rows(revised).drop("member_ordinal"),
                                    old_rows("innings"), now, delivery_cols)
     for c in ("extras_type", "wicket_type", "wicket_player", "wicket_fielder"):
         delivery_rows = delivery_rows.withColumn(c, F.lit(None).cast("string"))

@@ -11,7 +11,11 @@ can be retried under a new id; its files are left where they are.
 A load that revises files also writes the revised file numbers to
 ``_replaced``; readers drop rows of those files that earlier loads wrote
 (merge on read), so a revision changes a file's ledger, match and delivery
-rows together.
+rows together. A load may also replace the files' rows of some tables only.
+
+Loads are undone in the same way: a commit record names a time, and readers
+drop the rows that earlier loads created since then. Nothing is rewritten, and
+all tables change with that one record.
 
 Layout::
 
@@ -45,6 +49,10 @@ LOAD_ID = "load_id"
 REPLACED = T.StructType([T.StructField("file_number", T.LongType())])
 _HELPERS = {"_replaced": REPLACED}
 
+# Tables whose rows a load replaces for the files in ``_replaced``, unless it
+# names others.
+_REVISED = ["file_processed", "match_outcome", "innings"]
+
 # Filesystems where a rename is a copy, and a single object write is atomic.
 _OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "abfs", "abfss", "wasb", "wasbs", "oss", "cos"}
 
@@ -201,8 +209,13 @@ class Warehouse:
                 attached = (self.spark.read.schema(schema).parquet(path)
                             .withColumn(LOAD_ID, F.lit(c["load_id"])))
                 df = df.unionByName(attached)
-        replacing = [c["load_id"] for c in commits if "_replaced" in c["tables"]]
-        if replacing and name in ("file_processed", "match_outcome", "innings"):
+        for c in commits:
+            if "undone_since" in c and name in schemas.TABLES:
+                since = F.lit(datetime.datetime.fromisoformat(c["undone_since"]))
+                df = df.where((F.col("create_dt_tm") < since) | (F.col(LOAD_ID) > c["load_id"]))
+        replacing = [c["load_id"] for c in commits
+                     if "_replaced" in c["tables"] and name in c.get("replaces", _REVISED)]
+        if replacing:
             tomb = (self._read_dataset("_replaced", REPLACED, replacing)
                     .groupBy("file_number").agg(F.max(LOAD_ID).alias("_replaced_by")))
             df = (df.join(tomb, "file_number", "left")

@@ -6,10 +6,13 @@ from __future__ import annotations
 import datetime
 import json
 import re
+from decimal import Decimal
+from functools import lru_cache
 
 import pyarrow.parquet as pq
 
 
+@lru_cache
 def members(folder: str) -> list[dict]:
     t = pq.read_table(f"{folder}/archive_members.parquet").to_pylist()
     return sorted(t, key=lambda r: r["member_ordinal"])
@@ -64,6 +67,22 @@ def parse(content: bytes):
     return doc if isinstance(doc, _Obj) else None
 
 
+def is_text(v) -> bool:
+    return not isinstance(v, list)
+
+
+def is_whole(v) -> bool:
+    if v is None:
+        return True
+    if isinstance(v, (bool, list)):
+        return False
+    try:
+        number = Decimal(str(v))
+    except ArithmeticError:
+        return False
+    return number.is_finite() and number == int(number) and -2 ** 63 <= number < 2 ** 63
+
+
 def is_valid(m: dict) -> bool:
     if file_number(m["member_name"]) is None:
         return False
@@ -94,6 +113,11 @@ def is_valid(m: dict) -> bool:
         return False
     if not isinstance(innings, list):
         return False
+    texts = [meta.get("data_version"), *map(info.get, ("match_type", "season", "gender")), *teams[:2],
+             outcome.get("winner"), *(v for _, v in people)]
+    if people:
+        texts += [name for _, names in players for name in names]
+    numbers = [meta.get("revision"), info.get("match_type_number"), by[0][1] if by else None]
     for inn in innings:
         if not isinstance(inn, _Obj) or not isinstance(inn.get("overs"), list):
             return False
@@ -103,9 +127,14 @@ def is_valid(m: dict) -> bool:
             for d in ov.get("deliveries"):
                 if not isinstance(d, _Obj) or not isinstance(d.get("runs"), _Obj):
                     return False
-    return True
+                texts += map(d.get, ("batter", "bowler", "non_striker"))
+                numbers += map(d.get("runs").get, ("batter", "extras", "total"))
+            numbers.append(ov.get("over"))
+        texts.append(inn.get("team"))
+    return all(map(is_text, texts)) and all(map(is_whole, numbers))
 
 
+@lru_cache
 def valid_docs(folder: str) -> list[tuple[dict, _Obj]]:
     out = []
     for m in members(folder):
@@ -301,3 +330,31 @@ def wicket_figures(folder: str) -> list[tuple]:
                     a[3] += len(wk)
     return [(y, b, g, n, legal, w, dis, (legal / w) if w else None)
             for (y, b, g), (n, legal, w, dis) in acc.items()]
+
+
+def first_docs(folder: str) -> list[tuple[int, _Obj]]:
+    """(file number, document) of the first valid member of each file."""
+    found = {}
+    for m, doc in valid_docs(folder):
+        found.setdefault(file_number(m["member_name"]), doc)
+    return list(found.items())
+
+
+def balls(doc: _Obj):
+    """(innings number, team, over, position, delivery) in document order."""
+    for n, inn in enumerate(doc.get("innings"), 1):
+        for ov in inn.get("overs"):
+            for k, d in enumerate(ov.get("deliveries")):
+                yield n, inn.get("team"), ov.get("over"), k, d
+
+
+def extras(d: _Obj) -> dict:
+    return dict(d.get("extras") or [])
+
+
+def wickets(d: _Obj) -> list:
+    return d.get("wickets") or []
+
+
+def ids(doc: _Obj) -> dict:
+    return dict(doc.get("info").get("registry").get("people"))
