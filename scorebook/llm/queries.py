@@ -1,6 +1,6 @@
 """Each operator applied to the tables of a folder, with production settings.
 
-``documents``, ``pages``, ``labels`` and ``embeddings`` are read whole.
+All tables are read whole.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.chat import format_conversations, learned_texts, read_turns, text_part
 from scorebook.llm.extraction import extract_main_text
+from scorebook.llm.infilling import infill, restored
 from scorebook.llm.jaccard import join_similar_documents
 from scorebook.llm.language import fit_languages, identify_languages
 from scorebook.llm.mixing import mix_sources
 from scorebook.llm.neighbours import nearest_vectors
 from scorebook.llm.quality import fit_quality, quality_score
+from scorebook.llm.ranking import rank_documents
 from scorebook.llm.repeats import remove_repeated_passages
 from scorebook.llm.search import search_documents
 from scorebook.llm.tokens import Vocabulary, encode
@@ -126,3 +129,28 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with fingerprints of what is
+    written and of the text read back from it."""
+    cut = infill(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                      F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def conversation_fingerprints(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) for training, and read
+    turns and learned texts back: their number, lengths and fingerprints."""
+    formatted = format_conversations(turns.withColumn("parts", text_part("text")))
+    read = formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"), read_turns("formatted").alias("turns"),
+                            F.array_join(learned_texts("formatted", "mask"), "").alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
