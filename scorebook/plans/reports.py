@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.operators import batting, quality, teams
+from scorebook.operators import batting, quality, ratings, teams
 from scorebook.operators.streaks import longest_winning_streaks as _streaks
 from scorebook.operators.approximate import (
     approx_distinct_batters_per_year as _approx_distinct,
@@ -180,3 +180,13 @@ def link_stored_players(spark: SparkSession, tables: str) -> DataFrame:
     """Write the links between names in stored deliveries and player ids as a
     table below the checkpoint folder, and return it."""
     return stage(player_links(matches(spark, tables), deliveries(spark, tables), players(spark, tables)), "player-links")
+
+
+def adjusted_scoring_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Scoring rates of batters and bowlers, corrected for whom they faced."""
+    return ratings.adjusted_scoring_rates(matches(spark, tables), deliveries(spark, tables))
+
+
+def team_strength_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Teams rated by their results and the strength of their opponents."""
+    return ratings.team_strengths(matches(spark, tables))
