@@ -28,14 +28,14 @@ def approx_top_strike_rate_batters(matches: DataFrame, innings: DataFrame,
     rows are kept by comparing with it, with no window over the partition.
     """
     totals = batter_year_totals(matches, innings)
-    # Batters without a rate rank below every other, and count.
+    # Batters without a rate rank below every other, and count, but are never returned.
     ranked = totals.withColumn("ranked_rate", F.coalesce("strike_rate", F.lit(-1.0)))
     cuts = (ranked.groupBy("match_year", "gender")
             .agg(F.percentile_approx("ranked_rate", 1.0 - fraction, ACCURACY).alias("cut"))
             .select(F.col("match_year").alias("cut_year"), F.col("gender").alias("cut_gender"), "cut"))
     cond = (F.col("match_year") == F.col("cut_year")) & F.col("gender").eqNullSafe(F.col("cut_gender"))
     joined = ranked.join(cuts, cond)
-    return (joined.where(F.col("ranked_rate") >= F.col("cut"))
+    return (joined.where((F.col("ranked_rate") >= F.col("cut")) & F.col("strike_rate").isNotNull())
             .select("match_year", "batter", "gender", "delivery_cnt",
                     "total_batter_runs", "strike_rate"))
 

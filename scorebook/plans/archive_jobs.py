@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.operators import documents as docs
-from scorebook.operators import audit, careers, loading, toss, wickets
+from scorebook.operators import audit, careers, forecasts, loading, run_values, toss, wickets
 from scorebook.operators.balls import ball_rows
 from scorebook.plans.staging import stage
 from scorebook.sources.documents import list_members, parse_members, rejected_members, valid_members
@@ -124,3 +124,13 @@ def audit_stored_matches(spark: SparkSession, tables: str) -> DataFrame:
     chosen = loading.members_of_stored_revisions(docs.file_metadata(documents), ledger(spark, tables))
     documents = documents.join(chosen, ["file_number", "member_ordinal"], "left_semi")
     return audit.audit_matches(documents, matches(spark, tables), deliveries(spark, tables))
+
+
+def chase_chances(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely later chases are to reach their target, after every over."""
+    return forecasts.chase_chances(stage(forecasts.chase_situations(first_documents(archive(spark, tables))), "chases"))
+
+
+def player_run_values(spark: SparkSession, tables: str) -> DataFrame:
+    """What batters and bowlers add to the runs that a side can expect."""
+    return run_values.player_run_values(stage(run_values.ball_states(ball_rows(first_documents(archive(spark, tables)))), "states"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.operators import batting, quality, ratings, teams
+from scorebook.operators import batting, forecasts, quality, ratings, teams
 from scorebook.operators.streaks import longest_winning_streaks as _streaks
 from scorebook.operators.approximate import (
     approx_distinct_batters_per_year as _approx_distinct,
@@ -190,3 +190,13 @@ def adjusted_scoring_rates(spark: SparkSession, tables: str) -> DataFrame:
 def team_strength_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Teams rated by their results and the strength of their opponents."""
     return ratings.team_strengths(matches(spark, tables))
+
+
+def projected_innings_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Final totals of later sides, projected from their first 20 overs."""
+    return forecasts.projected_totals(matches(spark, tables), deliveries(spark, tables))
+
+
+def match_forecasts(spark: SparkSession, tables: str) -> DataFrame:
+    """Winners of later matches, forecast from earlier ones."""
+    return forecasts.match_forecasts(matches(spark, tables))

@@ -72,8 +72,9 @@ def apply_revisions(spark: SparkSession, archive: DataFrame, warehouse: Warehous
 
     meta = docs.file_metadata(revised).drop("member_ordinal")
     ledger_rows = replace_audit(meta, old_rows("file_processed"), now,
-                                 ["file_number", "data_version", "created", "revision"]
-                                 ).withColumn("file_full_name", F.lit(None).cast("string"))
+                                ["file_number", "data_version", "created", "revision"])
+    names = old_rows("file_processed").groupBy("file_number").agg(F.max("file_full_name").alias("file_full_name"))
+    ledger_rows = ledger_rows.join(names, "file_number", "left")
     match_rows = replace_audit(docs.match_rows(revised).drop("member_ordinal"),
                                 old_rows("match_outcome"), now, MATCH_DATA_COLUMNS)
     delivery_cols = ["file_number", "team", "over", "delivery", "batter", "bowler",

@@ -17,4 +17,5 @@ from scorebook.session import new_scratch_dir
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = new_scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the schema given, reading needs no job to find it.
+    return df.sparkSession.read.schema(df.schema).parquet(path)

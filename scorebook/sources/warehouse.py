@@ -130,13 +130,14 @@ class Warehouse:
             return T.StructType.fromJson(json.loads(self._read_text(f"_tables/{name}.json")))
         return schemas.TABLES[name]
 
-    def create_tables(self) -> list[str]:
-        """Create each missing table empty with its declared schema; existing
-        tables keep their rows and schema. Returns the tables created."""
+    def create_tables(self, names: list[str] | None = None) -> list[str]:
+        """Create each missing table (of ``names``, if given) empty with its
+        declared schema; existing tables keep their rows and schema. Returns
+        the tables created."""
         created = []
-        for name, schema in schemas.TABLES.items():
+        for name in names or schemas.TABLES:
             if not self.table_exists(name):
-                self._write_atomic(f"_tables/{name}.json", schema.json())
+                self._write_atomic(f"_tables/{name}.json", schemas.TABLES[name].json())
                 created.append(name)
         return created
 
@@ -255,7 +256,7 @@ class Warehouse:
 
     def import_tables(self, folder: str, names: list[str] | None = None) -> dict:
         """Copy stored tables from a tables folder in as one committed load."""
-        self.create_tables()
+        self.create_tables(names)
         frames = {n: read_table(self.spark, folder, n) for n in (names or list(schemas.TABLES))}
         return self.write_load(frames, kind="import", source=folder)
 
@@ -267,7 +268,7 @@ class Warehouse:
         loads. The attached files must not change afterwards; new rows go to
         the warehouse, never to the attached folder.
         """
-        self.create_tables()
+        self.create_tables(names)
         names = names or list(schemas.TABLES)
         attached = {n: table_path(folder, n) for n in names}
         return self.commit(new_load_id(), names, kind="attach", attached=attached)
