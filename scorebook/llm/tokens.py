@@ -30,7 +30,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 MIXED_SPACE = regex.compile(r"\s ")
 NEVER = np.int64(1 << 40)
 LONG_WORD = 32
-KNOWN_CHUNKS = 150_000
+KNOWN_CHUNKS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -78,6 +78,20 @@ class Vocabulary:
                 lengths.setdefault(token[:3], {1, 2}).add(len(token))
         self.lengths = {start: sorted(own, reverse=True) for start, own in lengths.items()}
         self.produced = pairs[:, 2]
+        # Tokens of pieces of text met lately and before that, kept for as long
+        # as a worker has this vocabulary.
+        self.recent: dict[str, bytes] = {}
+        self.former: dict[str, bytes] = {}
+
+    def recall(self, pieces: set[str]) -> list[str]:
+        """Make sure that ``recent`` holds the pieces met before; returns the
+        others. What is not met again while ``KNOWN_CHUNKS`` new pieces come
+        in is forgotten."""
+        if len(self.recent) > KNOWN_CHUNKS:
+            self.former, self.recent = self.recent, {}
+        met = self.former.keys() & (pieces - self.recent.keys())
+        self.recent.update((piece, self.former[piece]) for piece in met)
+        return list(pieces - self.recent.keys())
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair, NEVER if there is none."""
@@ -211,17 +225,16 @@ def chunks_of(text: str) -> list[str]:
     return [first, *(" " + chunk for chunk in others)]
 
 
-def _encode_batch(vocabulary: Vocabulary, known: dict[str, bytes], texts: pa.Array) -> pa.Array:
+def _encode_batch(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
     marks = {name: np.array([number], dtype=np.int32).tobytes() for name, number in vocabulary.special.items()}
     parts = [special.split(text or "") if special else [text or ""] for text in texts.to_pylist()]
     chunked = [[[part] if part in marks else chunks_of(part) for part in own] for own in parts]
     chunks = set(chain.from_iterable(chain.from_iterable(chunked)))
-    if len(known) > KNOWN_CHUNKS:
-        known.clear()
+    new = {chunk: WORDS.findall(chunk) for chunk in vocabulary.recall(chunks - marks.keys())}
+    known = vocabulary.recent
     known.update(marks)
-    new = {chunk: WORDS.findall(chunk) for chunk in chunks if chunk not in known}
-    known.update(vocabulary.encoded(list({word for own in new.values() for word in own if word not in known})))
+    known.update(vocabulary.encoded([word for word in set(chain.from_iterable(new.values())) if word not in known]))
     known.update({chunk: b"".join(map(known.__getitem__, own)) for chunk, own in new.items()})
     encoded = [b"".join(map(known.__getitem__, chain.from_iterable(own))) for own in chunked]
     offsets = np.cumsum([0, *(len(own) // 4 for own in encoded)]).astype(np.int32)
@@ -243,18 +256,17 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> C
     that the ids give back.
 
     Strings of special tokens become their own id, as tokenizers do. A null or
-    empty text has no tokens. Each Python worker keeps the pieces of text it
-    has met, about ``KNOWN_CHUNKS``, and hands its results back every
-    ``WORK_BYTES`` of text.
+    empty text has no tokens. Each Python worker remembers the pieces of text it
+    has met, over all its tasks and at most about twice ``KNOWN_CHUNKS``, and
+    hands its results back every ``WORK_BYTES`` of text.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("ids array<int>, decoded string")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, bytes] = {}
         for texts in batches:
             for piece in text_pieces(texts, WORK_BYTES):
-                ids = _encode_batch(shared.value, known, piece)
+                ids = _encode_batch(shared.value, piece)
                 yield pa.StructArray.from_arrays([ids, _decode_batch(shared.value.contents, ids)], ["ids", "decoded"])
 
     return tokens(text)
