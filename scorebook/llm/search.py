@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.words import pieces, text_pieces, words_of
+from scorebook.llm.words import pieces, words_of
 from scorebook.plans.staging import stage
 
 K1, B = 1.2, 0.75
@@ -49,20 +49,17 @@ class BlockMaxIndex:
     """Some documents of a shard. Similar lengths share a block, which makes the
     bounds tighter."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array, mean_length: float):
-        found, before = [], 0
-        for piece in text_pieces(texts):
-            document, *counted = term_counts(piece)
-            found.append((document + before, *counted))
-            before += len(piece)
-        document, term, count, lengths = map(np.concatenate, zip(*found))
+    def __init__(self, ids: np.ndarray, document: np.ndarray, term: np.ndarray, count: np.ndarray,
+                 lengths: np.ndarray, mean_length: float):
         order = np.lexsort((ids, lengths))
-        place = np.empty(len(ids), dtype=np.int64)
+        place = np.empty(len(ids), dtype=np.int32)
         place[order] = np.arange(len(ids))
         self.ids, self.blocks = ids[order], -(-len(ids) // DOCUMENT_BLOCK)
         scores = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[document] / mean_length))
-        order = np.lexsort((place[document], term))
-        self.documents, self.scores, term = place[document][order], scores[order], term[order]
+        document = place[document]
+        order = np.lexsort((document, term))
+        self.documents, self.scores, term = document[order], scores[order], term[order]
+        del document, scores, order
         block = self.documents // DOCUMENT_BLOCK
         new = np.ones(len(term), dtype=bool)
         new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
@@ -113,7 +110,9 @@ class ShardSearch:
         self.k, self.mean_length, self.index_bytes = k, mean_length, index_bytes
         self.queries: list[tuple[int, np.ndarray, np.ndarray]] = []
         self.found: list[tuple[np.ndarray, np.ndarray]] = []
-        self.waiting: list[pa.RecordBatch] = []
+        # Documents are counted as they come, so that no text waits.
+        self.waiting: list[tuple[np.ndarray, ...]] = []
+        self.waiting_documents = 0
         self.waiting_bytes = 0
 
     def add(self, rows: pa.RecordBatch) -> None:
@@ -123,7 +122,10 @@ class ShardSearch:
             self.queries.append((query_id, term.values.to_numpy().view(np.uint64).copy(), weight.values.to_numpy().copy()))
             self.found.append((np.array([], dtype=np.int64), np.array([])))
         for piece in pieces(rows.filter(rows.column("text").is_valid())):
-            self.waiting.append(piece)
+            document, term, count, lengths = term_counts(piece.column("text"))
+            self.waiting.append((piece.column("doc_id").to_numpy(), (document + self.waiting_documents).astype(np.int32),
+                                 term, count.astype(np.int32), lengths))
+            self.waiting_documents += len(piece)
             self.waiting_bytes += piece.column("text").nbytes
             if self.waiting_bytes >= self.index_bytes:
                 self.search_waiting()
@@ -131,9 +133,10 @@ class ShardSearch:
     def search_waiting(self) -> None:
         """Index the documents that wait and ask every query."""
         if self.waiting and self.queries:
-            rows = pa.Table.from_batches(self.waiting).combine_chunks()
+            counted = [np.concatenate(column) for column in zip(*self.waiting)]
             self.waiting = []
-            index = BlockMaxIndex(rows.column("doc_id").to_numpy(), rows.column("text").combine_chunks(), self.mean_length)
+            index = BlockMaxIndex(*counted, self.mean_length)
+            del counted
             for number, (_, terms, weights) in enumerate(self.queries):
                 ids, scores = self.found[number]
                 near, score = index.best(terms, weights, self.k, scores[-1] if len(scores) == self.k else 0.0)
@@ -141,7 +144,7 @@ class ShardSearch:
                     ids, scores = np.concatenate([ids, near]), np.concatenate([scores, score])
                     order = np.lexsort((ids, -scores))[:self.k]
                     self.found[number] = ids[order], scores[order]
-        self.waiting, self.waiting_bytes = [], 0
+        self.waiting, self.waiting_documents, self.waiting_bytes = [], 0, 0
 
     def results(self) -> Iterator[pa.RecordBatch]:
         self.search_waiting()
