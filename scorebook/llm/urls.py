@@ -74,7 +74,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
         return (F.when(canonical, value(tag, "href"))
                 .when(F.lower(value(tag, "http-equiv")) == "refresh", refresh))
 
-    tags = F.regexp_extract_all("html", F.lit(r"""(?is)(<(?:link|meta)\s(?:"[^"]*"|'[^']*'|[^'">])*>)"""), F.lit(1))
+    tags = F.regexp_extract_all("html", F.lit(r"""(?is)(<(?:link|meta)\s[^<>"']*+(?:(?:"[^"]*+"|'[^']*+')[^<>"']*+)*+>)"""), F.lit(1))
     tagged = pages.select("url", F.explode(F.transform(tags, declared)).alias("target"))
     target = F.replace(F.trim("target"), F.lit("&amp;"), F.lit("&"))
     # Without a scheme a target is relative to the page.
