@@ -119,5 +119,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     named = carried(pages, F.xxhash64("url", "html").alias("row"), host_of(F.col("url")).alias("host"),
                     path_of(F.col("url")).alias("path"))
     lines = named.where("host <> ''").select("row", "host", "path", _line_hashes("carried.html").alias("lines"))
+    # Written first, because sorting reads its input twice.
+    lines = stage(lines, "lines")
     shared = shared_lines(lines)
     return with_carried(named.join(shared, "row", "left"), _main_text("carried.html", "shared").alias("text"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 ARTICLE, OPEN, BOILERPLATE = "article", "open", "boilerplate"
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
 _SPACE = re.compile(r"\s+")
 
@@ -33,6 +34,7 @@ _UNNAMED = {"html", "body", "article", "main"}
 _ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                 "th": {"td", "th", "tr"}, "option": {"option"}, "p": _BLOCKS - {"caption", "option", "legend", "summary"}}
 _KEEPS_OPEN = {"ul", "ol", "dl", "table", "select", "article", "main", "body"}
+_ENDED_BY = {tag: [open_tag for open_tag, ends in _ENDS_BEFORE.items() if tag in ends] for tag in _BLOCKS}
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -60,7 +62,11 @@ def blocks_of(html: str | None) -> list[tuple[str, str]]:
     blocks: list[tuple[str, str]] = []
     text: list[str] = []
     stack: list[tuple[str, str]] = [("", OPEN)]
+    # How many elements of each name are open, so that most tags need no look at the stack.
+    opened: Counter[str] = Counter()
     html, at = html or "", 0
+    # No tag ends behind the last bracket, so unfinished ones are not looked for there.
+    last = html.rfind(">") + 1
 
     def close_block() -> None:
         whole = _SPACE.sub(" ", unescape("".join(text))).strip()
@@ -68,13 +74,19 @@ def blocks_of(html: str | None) -> list[tuple[str, str]]:
             blocks.append((whole, stack[-1][1]))
         text.clear()
 
+    def close_from(level: int) -> None:
+        opened.subtract(name for name, _ in stack[level:])
+        del stack[level:]
+
     while at < len(html):
-        found = _TAG.search(html, at)
+        found = _TAG.search(html, at, last)
         if not found:
-            text.append(html[at:])
+            text.append(html[at:].partition("<!--")[0])
             break
         text.append(html[at:found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            break
         end, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if not tag:
             continue
@@ -88,19 +100,19 @@ def blocks_of(html: str | None) -> list[tuple[str, str]]:
             at = closing.end() if closing else len(html)
             continue
         if end:
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0) if opened[tag] else 0
             if tag in _BLOCKS or open_at and stack[open_at - 1][1] != part:
                 close_block()
             if open_at:
-                del stack[open_at:]
+                close_from(open_at)
             continue
         own = part if part == BOILERPLATE else BOILERPLATE if _is_boilerplate(tag, attributes, part == ARTICLE) else (
             ARTICLE if tag in ("article", "main") else part)
         if tag in _BLOCKS or own != part:
             close_block()
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if any(opened[name] for name in _ENDED_BY.get(tag, ())) else ():
             if tag in _ENDS_BEFORE.get(stack[i][0], ()):
-                del stack[i:]
+                close_from(i)
                 inherited = stack[-1][1]
                 own = inherited if inherited == BOILERPLATE else BOILERPLATE if _is_boilerplate(
                     tag, attributes, inherited == ARTICLE) else ARTICLE if tag in ("article", "main") else inherited
@@ -109,5 +121,6 @@ def blocks_of(html: str | None) -> list[tuple[str, str]]:
                 break
         if tag != "hr":
             stack.append((tag, own))
+            opened[tag] += 1
     close_block()
     return blocks

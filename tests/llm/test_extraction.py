@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from scorebook.llm.extraction import common_lines, extract_main_text
 from scorebook.llm.markup import ARTICLE, BOILERPLATE, OPEN, blocks_of
@@ -81,3 +82,14 @@ def test_template_lines_go_and_articles_stay(spark):
 
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_broken_pages_take_no_longer_than_others():
+    # Made-up pages: tags and comments that never end, and very deep nesting.
+    began = time.perf_counter()
+    assert blocks_of("<p>kept</p>" + "<a " * 50_000) == [("kept", OPEN), (("<a " * 50_000).strip(), OPEN)]
+    assert blocks_of("<div>" * 50_000 + "deep" + "</div></i>" * 50_000) == [("deep", OPEN)]
+    assert blocks_of("<p>kept</p><!-- " + "<b>x</b> " * 20_000) == [("kept", OPEN)]
+    assert blocks_of("kept<!-- never ended") == [("kept", OPEN)]
+    assert blocks_of(f"<div title='{'x > ' * 50_000}'>kept</div>") == [("kept", OPEN)]
+    assert time.perf_counter() - began < 10
