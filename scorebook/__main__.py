@@ -5,6 +5,8 @@
     python -m scorebook attach  --warehouse W --tables DIR
     python -m scorebook load    --warehouse W --zip FILE | --tables DIR  [--skip-bad] [--run-id ID]
     python -m scorebook revise  --warehouse W --zip FILE | --tables DIR
+    python -m scorebook details --warehouse W --zip FILE | --tables DIR
+    python -m scorebook undo    --warehouse W --since 2025-01-01T00:00:00
     python -m scorebook compact --warehouse W
     python -m scorebook stream  --warehouse W --landing DIR --checkpoint DIR [--once]
     python -m scorebook report  --warehouse W --name team_win_records --out OUT [--year Y] [--fraction F]
@@ -17,11 +19,14 @@ mode). Folders must be reachable by every executor; staging goes below
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 
-from scorebook.operators import approximate, batting, quality, streaks, teams
+from scorebook.operators import approximate, batting, forecasts, links, quality, ratings, streaks, teams
+from scorebook.plans.details import fill_details
 from scorebook.plans.load import ArchiveLoadError, load_archive
 from scorebook.plans.revisions import apply_revisions
+from scorebook.plans.rollback import undo_loads
 from scorebook.session import build_session
 from scorebook.sources.archive import read_zip_archive
 from scorebook.sources.schemas import ARCHIVE_MEMBERS
@@ -29,7 +34,7 @@ from scorebook.streaming.streams import start_member_load
 from scorebook.sources.tables import archive
 from scorebook.sources.warehouse import Warehouse
 
-REPORT_MODULES = [teams, batting, quality, approximate, streaks]
+REPORT_MODULES = [teams, batting, quality, approximate, streaks, ratings, forecasts, links]
 
 
 def _report(name: str):
@@ -48,7 +53,8 @@ def _members(spark, args):
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="scorebook")
-    parser.add_argument("command", choices=["create", "import", "attach", "load", "revise", "compact", "stream", "report"])
+    parser.add_argument("command", choices=["create", "import", "attach", "load", "revise", "details", "undo", "compact",
+                                            "stream", "report"])
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--tables", help="folder of stored tables (<name>.parquet)")
     parser.add_argument("--zip", help="ZIP archive of match documents")
@@ -59,6 +65,7 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="output folder for a report")
     parser.add_argument("--year", type=int, help="year of a single-year report")
     parser.add_argument("--fraction", type=float, help="share of batters that a top report keeps, such as 0.05")
+    parser.add_argument("--since", type=datetime.datetime.fromisoformat, help="undo loads from this time on (UTC)")
     parser.add_argument("--master", help="Spark master, such as local[8]")
     parser.add_argument("--landing", help="folder where archive member files (Parquet) land")
     parser.add_argument("--checkpoint", help="stream checkpoint folder")
@@ -93,6 +100,13 @@ def main(argv=None) -> int:
         report.member_statuses().groupBy("status").count().show()
     elif args.command == "revise":
         print(apply_revisions(spark, _members(spark, args), wh))
+    elif args.command == "details":
+        print("deliveries written:", fill_details(_members(spark, args), wh).count())
+    elif args.command == "undo":
+        if args.since is None:
+            raise SystemExit("undo needs --since")
+        since = args.since if args.since.tzinfo else args.since.replace(tzinfo=datetime.timezone.utc)
+        undo_loads(wh, since).show(50)
     elif args.command == "report":
         fn = _report(args.name)
         params = list(inspect.signature(fn).parameters)

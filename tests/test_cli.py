@@ -30,8 +30,14 @@ def test_attach_load_compact_report(spark, sf001):
     assert spark.read.parquet(out).count() > 0
     assert wh.read("match_outcome").select("file_number").distinct().count() == \
         wh.read("match_outcome").count()
+    assert main(["details", "--warehouse", wh_dir, "--tables", sf001]) == 0
+    assert not wh.read("innings").where("extras_type is not null").isEmpty()
     # A stopping load of the same archive meets a member it cannot take.
     assert main(["load", "--warehouse", wh_dir, "--tables", sf001]) == 1
+    with pytest.raises(SystemExit):
+        main(["undo", "--warehouse", wh_dir])
+    assert main(["undo", "--warehouse", wh_dir, "--since", "1990-01-01"]) == 0
+    assert wh.read("match_outcome").isEmpty() and wh.read("players").isEmpty()
 
 
 def test_stream_command_loads_landed_members(spark, sf001):
