@@ -6,12 +6,14 @@ import pytest
 
 from scorebook.plans import archive_jobs, reports
 
-REPORTS = [n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n))
-           and n not in ("deliveries", "ledger", "matches", "players", "DataFrame", "SparkSession")]
+REPORTS = [name for name, job in vars(reports).items()
+           if not name.startswith("_") and getattr(job, "__module__", None) == reports.__name__]
 DOCUMENT_JOBS = ["validate_match_documents", "extract_file_metadata", "extract_match_outcomes",
                  "flatten_deliveries", "unnest_registry", "unnest_rosters", "roster_registry_players",
                  "players_with_several_teams", "pending_revisions", "list_archive_members",
-                 "toss_decision_outcomes", "venue_win_records", "bowler_wicket_figures"]
+                 "toss_decision_outcomes", "venue_win_records", "bowler_wicket_figures",
+                 "match_scorecards", "player_career_records", "player_team_history", "audit_stored_matches",
+                 "chase_chances", "player_run_values"]
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas"]
 
