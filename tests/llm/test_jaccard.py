@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from scorebook.llm import jaccard
-from scorebook.llm.components import connected_components
-from scorebook.llm.jaccard import fewest_matches, join_similar_documents
+from scorebook.llm.components import connected_components, join_groups
+from scorebook.llm.jaccard import band_names, fewest_matches, groups_to_compare, join_similar_documents, min_hashes, word_runs
+from scorebook.llm.words import words_of
 
 SCHEMA = "doc_id bigint, text string, content string, n_links string"
 
@@ -58,6 +61,47 @@ def test_blocks_without_texts_add_no_links(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i in range(40)}
 
 
+def chain_of_texts(count, length=120, step=20):
+    """Made-up texts that each share most words with the next one, and every tenth one twice with a small change."""
+    words = [f"w{i}" for i in range(count * step + length)]
+    texts = [" ".join(words[i * step:i * step + length]) for i in range(count)]
+    return texts + [text + " more" for text in texts[::10]]
+
+
+def test_a_chain_of_weak_links_is_compared_band_by_band(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    texts = chain_of_texts(600)
+    names = band_names(min_hashes(*word_runs(words_of(pa.array(texts)), 5)))
+    rows = [(i, len(text), bands) for i, (text, bands) in enumerate(zip(texts, names.view("int64").tolist()))]
+    groups = groups_to_compare(spark.createDataFrame(rows, "content bigint, bytes bigint, bands array<bigint>")).collect()
+    # Pairs that share a band meet, and a text travels a few times instead of once for every block.
+    met = {}
+    for row in groups:
+        met.setdefault((row.group, row.band), set()).add(row.content)
+    bands = {}
+    for text, own in enumerate(names.tolist()):
+        for name in own:
+            bands.setdefault(name, set()).add(text)
+    assert all(any(texts_of <= together for together in met.values()) for texts_of in bands.values() if len(texts_of) > 1)
+    assert any(row.band >= 0 for row in groups)
+    assert sum(row.blocks for row in groups) < 33 * len(texts) < len(texts) ** 2 / 8
+
+    found = join_similar_documents(spark.createDataFrame([(i, text, "", "") for i, text in enumerate(texts)], SCHEMA)).collect()
+    classes, links = by_brute_force(texts)
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (classes[i], links[i]) for i in range(len(texts))}
+    assert sum(links) == 120
+
+
+def test_joins_of_frequent_and_rare_keys(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 7 if i % 2 else 100, i) for i in range(400)], "key int, value int")
+    groups = spark.createDataFrame([(100, 200, "often"), *((i, 29, "seldom") for i in range(5))], "key int, members int, name string")
+    for frequent in (1, 4, 1000):
+        monkeypatch.setattr("scorebook.llm.components.FREQUENT", frequent)
+        found = join_groups(rows, groups, "key", 400).select("key", "value", "name").collect()
+        assert sorted(map(tuple, found)) == sorted(
+            (key, value, "often" if key == 100 else "seldom") for key, value in map(tuple, rows.collect()) if key not in (5, 6))
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = "a text of more than five words that repeats"
     rows = [(None, text, None, None), (3, text, None, None), (3, text, None, None), (None, None, None, None)]
