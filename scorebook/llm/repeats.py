@@ -14,7 +14,10 @@ on both sides. Those words are the cut's key. Two exchanges follow:
 
 1. keys are counted over all documents; a passage can only repeat at a cut
    whose key repeats;
-2. the windows around repeated cuts, and only those, are counted in full.
+2. the windows around repeated cuts, and only those, are counted in full. A
+   second, independent hash deals them out, so two windows are taken for one
+   only if both agree. The more text, the more parts it is dealt into: in 100 TB
+   about one window in all is expected to match another by chance.
 
 Each task first settles the repeats that it sees itself and sends one row for
 each key, so a passage in a third of all documents costs each counting task
@@ -66,18 +69,18 @@ def _list(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def _addressed(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, shards: int,
+def _addressed(keys: np.ndarray, dealt: np.ndarray, rows: np.ndarray, places: np.ndarray, shards: int,
                kept: type = np.int64) -> Iterator[pa.RecordBatch]:
     """One row for each shard with a key's first place here. Places whose key
     repeats here are settled; they travel under key 0 in a row of their own.
 
-    The top half of a key gives its shard; ``kept`` says how many of the lower
-    bits go along to tell keys of one shard apart.
+    The top half of ``dealt``, which equal keys share, gives the shard; ``kept``
+    says how many lower bits of a key go along to tell those of one shard apart.
     """
     _, first, group = np.unique(keys, return_index=True, return_inverse=True)
     settled = np.flatnonzero(np.bincount(group)[group] > 1)
     # Places of one document stay together in a shard, which packs well.
-    shard = ((keys[first] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    shard = ((dealt[first] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
     order = np.lexsort((first, shard))
     first, shard = first[order], shard[order]
     names, begin = np.unique(shard, return_index=True)
@@ -154,7 +157,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
                 if len(at):
                     document = words.documents()[at]
                     # Half a key is enough here: windows are counted in full below.
-                    yield from _addressed(keys[at], piece.column("row").to_numpy()[document],
+                    yield from _addressed(keys[at], keys[at], piece.column("row").to_numpy()[document],
                                           (at - words.bounds[document]).astype(np.int32), shards, np.int32)
 
     def window_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +176,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
                 at = np.flatnonzero((np.cumsum(near)[:-1] > 0) & whole)
                 if len(at):
                     document = words.documents()[at]
-                    yield from _addressed(keys[at], piece.column("row").to_numpy()[document],
+                    second, _ = runs_of(Words(mixed(words.hashes), words.bounds), window)
+                    yield from _addressed(keys[at], second[at], piece.column("row").to_numpy()[document],
                                           (at - words.bounds[document]).astype(np.int32), shards)
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept_text string")

@@ -3,11 +3,14 @@
 A word is a run of characters other than space and the controls U+0009 to
 U+000D. Hashes are polynomials over UTF-8 bytes (words) or over word hashes
 (runs of words), so a run of any length costs two look-ups in a prefix sum.
+Different patterns of two letters can have one polynomial if they are
+thousands of letters long, so long words get a digest instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 # Texts whose results leave together, and texts worked on at one time.
 PIECE_BYTES, WORK_BYTES = 2 << 20, 1 << 19
+# Words of more bytes are digested.
+LONG_WORD = 256
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -114,6 +119,9 @@ def _words_of(texts: pa.Array) -> Words:
     starts[edges] = ends[edges] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     hashes = _spans(data.astype(np.uint64) + np.uint64(1), starts, ends)
+    for word in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = blake2b(data[starts[word]:ends[word]].tobytes(), digest_size=8).digest()
+        hashes[word] = int.from_bytes(digest, "little")
     return Words(hashes, np.searchsorted(starts, offsets))
 
 

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from scorebook.llm.repeats import remove_repeated_passages
+from scorebook.llm.repeats import _addressed, remove_repeated_passages
 
 SCHEMA = "doc_id bigint, text string, row string, places string"
 
@@ -49,5 +50,25 @@ def test_equals_brute_force(spark, window, vocabulary):
         assert got.n_words - got.n_removed == len(kept)
 
 
+def test_long_words_with_one_polynomial_are_no_repeat(spark):
+    # Made-up words: this pattern and its mirror image have equal polynomials whatever the base.
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    mirrored = pattern.translate(str.maketrans("ab", "ba"))
+    around = [f"w{i}" for i in range(34)]
+    texts = [" ".join(around[:17] + [word] + around[17:]) for word in (pattern, mirrored)]
+    rows = [(i, text, "", "") for i, text in enumerate(texts)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.n_words, r.n_removed) for r in found] == [(35, 0)] * 2
+    again = remove_repeated_passages(spark.createDataFrame([*rows, (2, texts[0], "", "")], SCHEMA)).collect()
+    assert {r.doc_id: r.n_removed for r in again} == {0: 35, 1: 0, 2: 35}
+
+
+def test_windows_with_one_key_are_told_apart_by_their_second_hash():
+    def shard(second):
+        batch, = _addressed(np.array([7], np.uint64), np.array([second], np.uint64), np.array([1]), np.array([0]), 128)
+        return batch.column("shard").to_pylist()
+    assert shard(1 << 62) == shard(1 << 62) != shard(1 << 63)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
