@@ -31,24 +31,36 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def keep_one_of_each_class(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document, by id, of each class of near copies."""
+    """Keep the first document, by id, of each class of near copies.
+
+    Null and empty texts are copies of nothing and stay.
+    """
     return join_similar_documents(documents).where("doc_id <=> class_id").select(documents.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur elsewhere out of the texts."""
+    """Cut passages that occur elsewhere out of the texts.
+
+    All documents stay; a null text, or one that only repeats others, becomes empty.
+    """
     kept = remove_repeated_passages(documents).withColumn("text", F.col("kept_text"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
 
 def mix_into_training_order(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Repeat and order documents as the source mix takes them."""
+    """Repeat and order documents as the source mix takes them.
+
+    Null and empty texts have no words to give and are not taken.
+    """
     mixed = in_training_order(mix_sources(documents))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
 
 def encode_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Add token ids, and whether they decode to the text again."""
+    """Add token ids, and whether they decode to the text again.
+
+    A null text counts as empty and has no ids.
+    """
     encoded = documents.withColumn("tokens", encode(spark, "text", byte_vocabulary()))
     decodes = F.col("tokens.decoded") == F.coalesce("text", F.lit(""))
     return encoded.withColumn("token_ids", F.col("tokens.ids")).withColumn("decodes", decodes).drop("tokens")
