@@ -48,6 +48,27 @@ def test_bm25_equals_scoring_every_document(spark, monkeypatch):
         assert [(-round(score, 9), number) for number, score in found[query]] == expected
 
 
+def test_frequent_and_rare_terms_add_up(monkeypatch):
+    for name, value in {"FREQUENT_TERMS": 5, "QUERY_TILE": 7, "POSTINGS": 40}.items():
+        monkeypatch.setattr(search, name, value)
+    draw = np.random.default_rng(4)
+    counts = draw.poisson(1 / np.arange(1, 61), (300, 60))
+    counts[200:260] = counts[7]
+    lengths, weights = counts.sum(axis=1), np.log1p(np.arange(1, 61))
+    queries = search.Queries(list(range(40)), [np.flatnonzero(own) for own in counts[:40]],
+                             [(own * weights)[own > 0] for own in counts[:40]], 10)
+    assert queries.matrix.shape == (40, 5)
+    for first in (0, 150):
+        part = counts[first:first + 150]
+        document, term = np.nonzero(part)
+        queries.search(np.arange(first, first + 150), document, term, part[document, term], lengths[first:first + 150], lengths.mean())
+    saturated = counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())[:, None])
+    for query in range(40):
+        scores = saturated @ (counts[query] * weights)
+        best = sorted((-round(score, 9), i) for i, score in enumerate(scores) if score > 0)[:10]
+        assert [(-round(s, 9), i) for s, i in zip(queries.scores[query], queries.found[query]) if s] == best
+
+
 def test_bm25_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert search_documents(empty, empty).count() == 0
