@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
+from scorebook.plans.staging import BATCH_BYTES, stage
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -29,3 +32,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert row.decodes and row.token_ids
         assert row.n_chars == len(row.text)
         assert row.text.split() and set(row.text.split()) <= set(expected)
+
+
+def test_staged_texts_reach_workers_in_small_batches(spark):
+    texts = spark.range(0, 40, 1, 1).selectExpr("repeat('long text ', 50000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    found = [row.bytes for row in stage(texts.mapInArrow(sizes, "bytes bigint"), "sizes").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 8_000_000
+    assert spark.conf.get(BATCH_BYTES, None) is None
