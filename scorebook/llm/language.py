@@ -167,8 +167,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel, declared: str
 
     hosts = F.coalesce(F.lower(host), F.lit("")).alias("host")
     best = F.array_position("evidence", F.array_max("evidence")) - 1
-    counts = (judged(documents.select("text", hosts, evidence.alias("declared")), "text").where("evidence is not null")
-              .groupBy("host").agg(F.array(*(F.sum((best == i).cast("double")) for i in range(len(languages)))).alias("counts")))
+    # Texts without letters have no best language and add nothing. Dropping them
+    # before the sums would judge every text twice, in two Python workers at once.
+    counts = (judged(documents.select("text", hosts, evidence.alias("declared")), "text")
+              .groupBy("host").agg(F.array(*(F.sum((best == i).cast("double")) for i in range(len(languages)))).alias("counts"))
+              .where(F.get("counts", F.lit(0)).isNotNull()))
     priors = stage(host_priors(counts, len(languages)), "host-priors")
 
     fused = (judged(carried(documents, hosts, evidence.alias("declared")), "carried.text").join(priors, "host", "left")

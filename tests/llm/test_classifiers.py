@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from scorebook.llm import language
 from scorebook.llm.language import fit_languages, identify_languages
 from scorebook.llm.quality import fit_quality, quality_score
 
@@ -48,6 +49,18 @@ def test_languages(spark, documents):
     assert [r.language for r in found] == [row[-1] for row in odd]
 
 
+def test_counting_languages_of_hosts_judges_each_text_once(spark, documents, monkeypatch):
+    counted, priors = [], language.host_priors
+    monkeypatch.setattr(language, "host_priors", lambda counts, n: counted.append(counts) or priors(counts, n))
+    blank = (-1, " 12 !?", "de", "blank.site.de", "de", "old")
+    table = spark.createDataFrame([*documents.collect(), blank], documents.schema)
+    identify_languages(table, fit_languages(documents))
+    plan = counted[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert sum(sum(row.counts) for row in counted[0].collect()) == 300
+    assert counted[0].where("host = 'blank.site.de'").count() == 0
+
+
 def test_languages_without_documents(spark, documents):
     none = documents.limit(0)
     assert identify_languages(none, fit_languages(documents)).count() == 0
